@@ -32,13 +32,13 @@ def allocated_detail(t: Tables, detail: DataFrame | None = None) -> DataFrame:
     """Return detail with pro-rata and settled allowance shares.
 
     The allocation group is the memo line for tied lots and the memo product
-    for untied ones; `group_line` encodes the untied (NULL) memo line so the
-    group key has no NULL part.
+    for untied ones; `group_line` with the row type encodes the untied (NULL)
+    memo line, so the group key has no NULL part and is a plain hash key.
     """
     d = return_detail(t) if detail is None else detail
     d = d.withColumn("group_line", F.coalesce(F.col("memo_line_no"), F.lit(0).cast("bigint")))
     out = allocate(d, ALLOCATION_GROUP, "total_adjustment", "credit", LOT_ORDER)
-    return out.drop("group_line")
+    return out.drop("group_line", "lot_rank")
 
 
 def bridge_fan_out(t: Tables) -> DataFrame:
@@ -176,6 +176,37 @@ def reconciled_rows(reconciled: DataFrame) -> DataFrame:
     return rows.withColumn("rounded_gl_amount", amount.cast("decimal(19,4)"))
 
 
-def match_and_reconcile(t: Tables, fan_out_returns: bool = True) -> DataFrame:
+def match_and_reconcile(t: Tables, fan_out_returns: bool = True,
+                        allocated: DataFrame | None = None) -> DataFrame:
     """Matched postings with their reconciliation columns."""
-    return reconcile(match_postings(t, fan_out_returns=fan_out_returns))
+    return reconcile(match_postings(t, allocated, fan_out_returns=fan_out_returns))
+
+
+def classify_postings(reconciled: DataFrame, include_reconciled: bool = False) -> DataFrame:
+    """Row types 4 and 5 (and 1 and 2 with `include_reconciled`) in one pass.
+
+    Equivalent to the union of `non_revenue_rows`, `out_of_tolerance_rows`
+    and `reconciled_rows`, but reads the matched rows once.
+    """
+    untyped = F.col("row_type").isNull()
+    last = F.col("gl_row_number") == F.col("last_row_number")
+    flagged = F.col("flagged")
+    kind = (F.when(untyped, F.lit(4))
+            .when(flagged & last, F.lit(5)))
+    if include_reconciled:
+        kind = kind.when(~flagged, F.col("row_type"))
+    out = reconciled.withColumn("_kind", kind).where(F.col("_kind").isNotNull())
+    is5 = F.col("_kind") == F.lit(5)
+    base = F.col("line_credit") + F.col("settled")
+    differs = F.coalesce(last & (F.col("gl_amount") != F.col("calculated_amount")), F.lit(False))
+    reconciled_amount = (F.when(F.col("line_credit").isNull(), F.col("amount"))
+                         .when(differs, base + round_cents(F.coalesce(F.col("difference"), F.lit(0))))
+                         .otherwise(base))
+    rounded = F.when(F.col("_kind") >= F.lit(4), F.col("amount")).otherwise(reconciled_amount)
+    return (out.withColumn("rounded_gl_amount", rounded.cast("decimal(19,4)"))
+            .withColumn("line_credit", F.when(is5, F.lit(None)).otherwise(F.col("line_credit"))
+                        .cast(CENTS))
+            .withColumn("settled", F.when(is5, F.lit(None)).otherwise(F.col("settled")).cast(CENTS))
+            .withColumn("reason", F.when(is5, F.lit(None)).otherwise(F.col("reason")).cast("string"))
+            .withColumn("row_type", F.col("_kind"))
+            .drop("_kind"))

@@ -24,10 +24,12 @@ from ..functions import UNSPECIFIED, null_default
 from ..operators.detail import lot_context
 from ..operators.postings import fact_postings, inventory_postings
 from ..operators.reconciliation import (
-    match_and_reconcile, non_revenue_rows, out_of_tolerance_rows, reconciled_rows,
+    allocated_detail, classify_postings, match_and_reconcile, non_revenue_rows,
+    out_of_tolerance_rows, reconciled_rows,
 )
 from ..operators.relational import union_all
 from ..sources import Tables
+from .stages import write_stage
 
 Q = T.DecimalType(19, 4)
 
@@ -145,19 +147,27 @@ def inventory_fact(t: Tables) -> DataFrame:
     return to_fact(inventory_rows(t))
 
 
+def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True) -> DataFrame:
+    """Reconciled posting matches over the (stored) allocated detail."""
+    alloc = allocated_detail(t)
+    if stage:
+        alloc = write_stage(t.spark, alloc, "allocated_detail")
+    return match_and_reconcile(t, fan_out_returns, alloc)
+
+
 def non_revenue_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
     """Row type 4 in fact layout."""
-    return to_fact(non_revenue_rows(match_and_reconcile(t, fan_out_returns)))
+    return to_fact(non_revenue_rows(staged_matches(t, fan_out_returns)))
 
 
 def out_of_tolerance_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
     """Row type 5 in fact layout."""
-    return to_fact(out_of_tolerance_rows(match_and_reconcile(t, fan_out_returns)))
+    return to_fact(out_of_tolerance_rows(staged_matches(t, fan_out_returns)))
 
 
 def reconciled_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
     """Row types 1 and 2 in fact layout."""
-    return to_fact(reconciled_rows(match_and_reconcile(t, fan_out_returns)))
+    return to_fact(reconciled_rows(staged_matches(t, fan_out_returns)))
 
 
 def nonzero(df: DataFrame) -> DataFrame:
@@ -165,15 +175,25 @@ def nonzero(df: DataFrame) -> DataFrame:
     return df.where(F.col("amount") != F.lit(0))
 
 
+def ledger_from(t: Tables, matched: DataFrame, include_reconciled: bool = False,
+                inventory: DataFrame | None = None) -> DataFrame:
+    """The fact table from reconciled matched postings (and inventory rows)."""
+    receivables = to_fact(classify_postings(matched, include_reconciled))
+    inv = inventory_fact(t) if inventory is None else inventory
+    return nonzero(union_all(receivables, inv))
+
+
 def return_ledger(t: Tables, include_reconciled: bool = False,
-                  fan_out_returns: bool = True) -> DataFrame:
-    """The fact table; see the module docstring."""
-    matched = match_and_reconcile(t, fan_out_returns)
-    branches = [to_fact(non_revenue_rows(matched)), to_fact(out_of_tolerance_rows(matched))]
-    if include_reconciled:
-        branches.append(to_fact(reconciled_rows(matched)))
-    branches.append(inventory_fact(t))
-    return nonzero(union_all(*branches))
+                  fan_out_returns: bool = True, stage: bool = True) -> DataFrame:
+    """The fact table; see the module docstring.
+
+    With `stage`, the allocated detail is written once to the shared
+    checkpoint folder and read back: both the posting match and the
+    memo-scope test read it, and a lost executor then recomputes from the
+    stored detail rather than from the sources.
+    """
+    matched = staged_matches(t, fan_out_returns, stage)
+    return ledger_from(t, matched, include_reconciled)
 
 
 def return_ledger_compact(t: Tables) -> DataFrame:
