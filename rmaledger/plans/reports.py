@@ -265,7 +265,8 @@ def inventory_postings_without_return(t: Tables) -> DataFrame:
         F.col("company").alias("origin_company"), F.col("branch").alias("origin_entity"),
         F.col("return_id").alias("origin_document"), F.col("return_line_no").alias("origin_line"))
     return anti_join(posts, lines, ["origin_company", "origin_entity", "origin_document",
-                                    "origin_line"])
+                                    "origin_line"]).select(
+        "subpost", "sequence", "origin_company", "origin_entity", "origin_document", "origin_line")
 
 
 def unposted_inventory_value(t: Tables) -> DataFrame:
