@@ -245,6 +245,10 @@ def posting_lag_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return _reports.posting_lag_quantiles(_t(spark, location))
 
 
+def memo_return_components(spark: SparkSession, location: str) -> DataFrame:
+    return _reports.memo_return_components(_t(spark, location))
+
+
 # --- credit reports --------------------------------------------------------------------
 
 def credit_by_reason_month(spark: SparkSession, location: str) -> DataFrame:

@@ -363,3 +363,23 @@ def approx_customers_by_month(t: Tables, rsd: float = 0.01) -> DataFrame:
            .where(F.col("customer_id").isNotNull() & F.col("returned_at").isNotNull()))
     return out.groupBy(_month("returned_at").alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+
+
+# --- memo and return groups -------------------------------------------------------
+
+def memo_return_components(t: Tables) -> DataFrame:
+    """Memos and returns that share return lines, grouped into connected sets.
+
+    One row per memo on some return line: the smallest memo id of its set and
+    the set's number of memos and returns.
+    """
+    from ..operators.components import component_sizes, connected_components
+    group = ["company", "branch"]
+    edges = t["return_line"].where(F.col("memo_id").isNotNull()).select(
+        *group, "memo_id", "return_id")
+    labels = connected_components(edges, group, "memo_id", "return_id", "component_memo_id")
+    sizes = component_sizes(edges, labels, group, "memo_id", "return_id", "component_memo_id")
+    return (labels.join(sizes, group + ["component_memo_id"])
+            .select(*group, "memo_id", "component_memo_id", "memo_id_count", "return_id_count")
+            .withColumnRenamed("memo_id_count", "memo_count")
+            .withColumnRenamed("return_id_count", "return_count"))
