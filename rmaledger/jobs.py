@@ -20,8 +20,9 @@ from .plans import reports as _reports
 from .plans import runs as _runs
 from .plans.stages import write_stage
 from .session import checkpoint_root, new_run_id, work_path
-from .sources import load_tables
+from .sources import load_tables, table_path
 from .sources import staging as _staging
+from . import streaming as _streaming
 
 
 def _t(spark: SparkSession, location: str):
@@ -249,6 +250,33 @@ def memo_return_components(spark: SparkSession, location: str) -> DataFrame:
     return _reports.memo_return_components(_t(spark, location))
 
 
+# --- streaming ---------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str, location: str) -> tuple[str, str]:
+    """Output table and checkpoint of a streaming job, stable per input folder,
+    so running the job again resumes from its checkpoint."""
+    root = work_path(spark, "streams", name, _run_key(location))
+    return os.path.join(root, "table"), os.path.join(root, "checkpoint")
+
+
+def posting_stream_stage(spark: SparkSession, location: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "posting_stage", location)
+    return _streaming.run_posting_stage(spark, table_path(location, "gl_posting"), target,
+                                        checkpoint)
+
+
+def streaming_daily_posting_totals(spark: SparkSession, location: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "daily_posting_totals", location)
+    return _streaming.run_daily_posting_totals(spark, table_path(location, "gl_posting"), target,
+                                               checkpoint)
+
+
+def streaming_inventory_links(spark: SparkSession, location: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "inventory_links", location)
+    return _streaming.run_inventory_links(spark, table_path(location, "gl_posting"),
+                                          _t(spark, location)["return_line"], target, checkpoint)
+
+
 # --- credit reports --------------------------------------------------------------------
 
 def credit_by_reason_month(spark: SparkSession, location: str) -> DataFrame:
@@ -269,4 +297,4 @@ def approx_customers_by_month(spark: SparkSession, location: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "hashlib", "os", "DataFrame", "SparkSession", "checkpoint_root",
-    "new_run_id", "work_path", "load_tables", "write_stage"}]
+    "new_run_id", "work_path", "load_tables", "write_stage", "table_path"}]

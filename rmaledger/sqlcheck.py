@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FOLDERS = ("operators", "plans", "sources")
+_FOLDERS = ("operators", "plans", "sources", "streaming")
 
 
 def check_queries() -> dict[str, str]:
