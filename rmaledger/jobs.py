@@ -16,6 +16,7 @@ from .operators import detail as _detail
 from .operators import postings as _postings
 from .operators import reconciliation as _recon
 from .plans import ledger as _ledger
+from .plans import reasons as _reasons
 from .plans import reports as _reports
 from .plans import runs as _runs
 from .plans.stages import write_stage
@@ -250,6 +251,10 @@ def memo_return_components(spark: SparkSession, location: str) -> DataFrame:
     return _reports.memo_return_components(_t(spark, location))
 
 
+def return_reason_classifier(spark: SparkSession, location: str) -> DataFrame:
+    return _reasons.return_reason_classifier(_t(spark, location))
+
+
 # --- streaming ---------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str, location: str) -> tuple[str, str]:
