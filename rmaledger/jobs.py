@@ -282,6 +282,13 @@ def streaming_inventory_links(spark: SparkSession, location: str) -> DataFrame:
                                           _t(spark, location)["return_line"], target, checkpoint)
 
 
+def streaming_ledger_refresh(spark: SparkSession, location: str) -> DataFrame:
+    root = work_path(spark, "streams", "ledger_refresh", _run_key(location))
+    return _streaming.run_ledger_refresh(spark, _t(spark, location),
+                                         table_path(location, "gl_posting"),
+                                         table_path(location, "return_line"), root)
+
+
 # --- credit reports --------------------------------------------------------------------
 
 def credit_by_reason_month(spark: SparkSession, location: str) -> DataFrame:

@@ -103,6 +103,11 @@ COMPACT_COLUMNS = (
 )
 
 
+def fact_schema() -> str:
+    """The fact table's schema as a DDL string."""
+    return ", ".join(f"{n} {d}" for n, d, _ in FACT_COLUMNS)
+
+
 def to_fact(rows: DataFrame) -> DataFrame:
     """Project rows into the fact layout with typed defaults.
 

@@ -102,6 +102,15 @@ class Tables(Mapping[str, DataFrame]):
         return out
 
 
+    def with_raw(self, **frames: DataFrame) -> "Tables":
+        """A copy whose named tables are replaced as stored; they are staged on use."""
+        out = self.replace()
+        out._raw.update(frames)
+        for name in frames:
+            out._staged.pop(name, None)
+        return out
+
+
 def load_tables(spark: SparkSession, location: str) -> Tables:
     """The staged source tables stored under `location`."""
     return Tables(spark, location)
