@@ -33,15 +33,19 @@ def build_session(master: str | None = None, app_name: str = "rmaledger",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
-    When the session names none (a local run), a fresh folder is made and
-    registered, so later calls and `DataFrame.checkpoint` use it too.
+    When the session names none and runs in local mode, a fresh folder is
+    made and registered, so later calls and `DataFrame.checkpoint` use it
+    too.  On a cluster a machine-local folder would be lost with its
+    executor, so the setting is required there.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         root = conf
-    else:
+    elif spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="rmaledger-")
         spark.conf.set("spark.checkpoint.dir", root)
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
