@@ -34,11 +34,11 @@ def allocate_pro_rata(df: DataFrame, group: Sequence[str | Column], total: str,
     """
     whole = Window.partitionBy(*group)
     ranked = Window.partitionBy(*group).orderBy(*_ordered(order))
-    out = (df.withColumn("weight_sum", F.sum(weight).over(whole))
-           .withColumn("lot_count", F.count(F.lit(1)).over(whole))
-           .withColumn("lot_rank", F.row_number().over(ranked)))
-    return (out.withColumn(share, pro_rata_cents(total, weight, "weight_sum"))
-            .withColumn("is_settling_lot", F.col("lot_rank") == F.col("lot_count")))
+    out = df.withColumns({"weight_sum": F.sum(weight).over(whole),
+                          "lot_count": F.count(F.lit(1)).over(whole),
+                          "lot_rank": F.row_number().over(ranked)})
+    return out.withColumns({share: pro_rata_cents(total, weight, "weight_sum"),
+                            "is_settling_lot": F.col("lot_rank") == F.col("lot_count")})
 
 
 def settle_rounding(df: DataFrame, group: Sequence[str | Column], total: str,

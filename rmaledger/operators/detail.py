@@ -247,9 +247,13 @@ def tied_return_detail(t: Tables, context: DataFrame | None = None) -> DataFrame
     )
 
 
-def return_detail(t: Tables) -> DataFrame:
-    """Untied and tied detail together (row types 1 and 2)."""
-    return untied_return_detail(t).unionByName(tied_return_detail(t))
+def return_detail(t: Tables, context: DataFrame | None = None) -> DataFrame:
+    """Untied and tied detail together (row types 1 and 2).
+
+    `context`, when given, is `lot_context` over all return lines, computed
+    once and shared with the inventory rows.
+    """
+    return untied_return_detail(t, context).unionByName(tied_return_detail(t, context))
 
 
 def derived_gl_account(t: Tables) -> DataFrame:

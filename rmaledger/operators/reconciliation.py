@@ -109,15 +109,14 @@ def reconcile(matched: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     calc = round_cents(F.sum(F.when(typed, F.col("line_credit") + F.col("settled"))).over(whole))
     gl = round_cents(F.min(F.when(typed, F.col("amount"))).over(whole))
     last = F.max(F.when(typed, F.col("gl_row_number"))).over(whole)
-    out = (matched.withColumn("calculated_amount", calc)
-           .withColumn("gl_amount", gl)
-           .withColumn("last_row_number", last))
+    out = matched.withColumns({"calculated_amount": calc, "gl_amount": gl,
+                               "last_row_number": last})
     diff = F.col("gl_amount") - F.col("calculated_amount")
     flagged = (typed & (F.col("gl_amount") != F.col("calculated_amount"))
                & (F.col("gl_amount") > F.lit(0))
                & (F.abs(diff) >= F.lit(tolerance) * F.col("gl_amount")))
-    return (out.withColumn("difference", diff.cast(CENTS))
-            .withColumn("flagged", F.coalesce(flagged, F.lit(False))))
+    return out.withColumns({"difference": diff.cast(CENTS),
+                            "flagged": F.coalesce(flagged, F.lit(False))})
 
 
 def reconcile_postings(reconciled: DataFrame) -> DataFrame:
@@ -203,10 +202,10 @@ def classify_postings(reconciled: DataFrame, include_reconciled: bool = False) -
                          .when(differs, base + round_cents(F.coalesce(F.col("difference"), F.lit(0))))
                          .otherwise(base))
     rounded = F.when(F.col("_kind") >= F.lit(4), F.col("amount")).otherwise(reconciled_amount)
-    return (out.withColumn("rounded_gl_amount", rounded.cast("decimal(19,4)"))
-            .withColumn("line_credit", F.when(is5, F.lit(None)).otherwise(F.col("line_credit"))
-                        .cast(CENTS))
-            .withColumn("settled", F.when(is5, F.lit(None)).otherwise(F.col("settled")).cast(CENTS))
-            .withColumn("reason", F.when(is5, F.lit(None)).otherwise(F.col("reason")).cast("string"))
-            .withColumn("row_type", F.col("_kind"))
-            .drop("_kind"))
+    return out.withColumns({
+        "rounded_gl_amount": rounded.cast("decimal(19,4)"),
+        "line_credit": F.when(is5, F.lit(None)).otherwise(F.col("line_credit")).cast(CENTS),
+        "settled": F.when(is5, F.lit(None)).otherwise(F.col("settled")).cast(CENTS),
+        "reason": F.when(is5, F.lit(None)).otherwise(F.col("reason")).cast("string"),
+        "row_type": F.col("_kind"),
+    }).drop("_kind")

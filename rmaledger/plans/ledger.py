@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import UNSPECIFIED, null_default
-from ..operators.detail import lot_context
+from ..operators.detail import lot_context, return_detail
 from ..operators.postings import fact_postings, inventory_postings
 from ..operators.reconciliation import (
     allocated_detail, classify_postings, match_and_reconcile, non_revenue_rows,
@@ -127,34 +127,50 @@ def to_fact(rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-def inventory_rows(t: Tables) -> DataFrame:
+def inventory_rows(t: Tables, context: DataFrame | None = None) -> DataFrame:
     """Row type 3 before layout: stock-return postings joined to their return lines."""
     posts = fact_postings(t, inventory_postings(t))
-    lots = lot_context(t).withColumnRenamed("company", "lot_company")
+    lots = (lot_context(t) if context is None else context).withColumnRenamed("company", "lot_company")
     joined = posts.join(
         lots,
         (posts.gl_origin_company == lots.lot_company) & (posts.gl_origin_entity == lots.branch)
         & (posts.gl_origin_document == lots.return_id)
         & (posts.gl_origin_line == lots.return_line_no))
-    return (joined.withColumn("row_type", F.lit(3))
-            .withColumn("line_credit", F.col("credit_raw"))
-            .withColumn("settled", F.lit(None).cast("decimal(19,2)"))
-            .withColumn("memo_stock_qty", F.lit(None).cast(Q))
-            .withColumn("memo_stock_uom", F.lit(None).cast("string"))
-            .withColumn("memo_fill_qty", F.lit(None).cast(Q))
-            .withColumn("memo_fill_uom", F.lit(None).cast("string"))
-            .withColumn("gl_row_number", F.lit(None).cast("int"))
-            .withColumn("rounded_gl_amount", F.lit(None).cast(Q)))
-
-
-def inventory_fact(t: Tables) -> DataFrame:
+    return joined.withColumns({
+        "row_type": F.lit(3),
+        "line_credit": F.col("credit_raw"),
+        "settled": F.lit(None).cast("decimal(19,2)"),
+        "memo_stock_qty": F.lit(None).cast(Q),
+        "memo_stock_uom": F.lit(None).cast("string"),
+        "memo_fill_qty": F.lit(None).cast(Q),
+        "memo_fill_uom": F.lit(None).cast("string"),
+        "gl_row_number": F.lit(None).cast("int"),
+        "rounded_gl_amount": F.lit(None).cast(Q),
+    })
+
+
+def inventory_fact(t: Tables, context: DataFrame | None = None) -> DataFrame:
     """Row type 3 in fact layout."""
-    return to_fact(inventory_rows(t))
+    return to_fact(inventory_rows(t, context))
 
 
-def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True) -> DataFrame:
+def staged_context(t: Tables, stage: bool = True) -> DataFrame:
+    """Every return line with its lot context, stored once when `stage`.
+
+    The context joins the largest activity table to five others; storing it
+    lets the untied detail, the tied detail and the inventory rows read it
+    instead of each repeating those joins.
+    """
+    context = lot_context(t)
+    return write_stage(t.spark, context, "lot_context") if stage else context
+
+
+def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True,
+                   context: DataFrame | None = None) -> DataFrame:
     """Reconciled posting matches over the (stored) allocated detail."""
-    alloc = allocated_detail(t)
+    if context is None:
+        context = staged_context(t, stage)
+    alloc = allocated_detail(t, return_detail(t, context))
     if stage:
         alloc = write_stage(t.spark, alloc, "allocated_detail")
     return match_and_reconcile(t, fan_out_returns, alloc)
@@ -192,13 +208,14 @@ def return_ledger(t: Tables, include_reconciled: bool = False,
                   fan_out_returns: bool = True, stage: bool = True) -> DataFrame:
     """The fact table; see the module docstring.
 
-    With `stage`, the allocated detail is written once to the shared
-    checkpoint folder and read back: both the posting match and the
-    memo-scope test read it, and a lost executor then recomputes from the
-    stored detail rather than from the sources.
+    With `stage`, the lot context and then the allocated detail are written
+    once to the shared checkpoint folder and read back: several consumers
+    read each of them, and a lost executor then recomputes from the stored
+    stage rather than from the sources.
     """
-    matched = staged_matches(t, fan_out_returns, stage)
-    return ledger_from(t, matched, include_reconciled)
+    context = staged_context(t, stage)
+    matched = staged_matches(t, fan_out_returns, stage, context)
+    return ledger_from(t, matched, include_reconciled, inventory_fact(t, context))
 
 
 def return_ledger_compact(t: Tables) -> DataFrame:

@@ -8,11 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.detail import lot_context, return_detail
 from ..operators.reconciliation import allocated_detail, match_postings, reconcile
 from ..sources import Tables, read_staged, write_staged
 from .ledger import inventory_fact, ledger_from
 
-STAGES = ("staged", "allocated", "matched", "inventory", "ledger")
+STAGES = ("staged", "context", "allocated", "matched", "inventory", "ledger")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -52,8 +53,11 @@ def return_ledger_resumable(spark: SparkSession, tables: Tables, run_dir: str,
     t = read_staged(spark, staged_dir)
     if stop_after == "staged":
         return None
+    context = stored_stage(spark, os.path.join(run_dir, "context"), lambda: lot_context(t))
+    if stop_after == "context":
+        return None
     allocated = stored_stage(spark, os.path.join(run_dir, "allocated"),
-                             lambda: allocated_detail(t))
+                             lambda: allocated_detail(t, return_detail(t, context)))
     if stop_after == "allocated":
         return None
     matched = stored_stage(
@@ -61,7 +65,8 @@ def return_ledger_resumable(spark: SparkSession, tables: Tables, run_dir: str,
         lambda: reconcile(match_postings(t, allocated, fan_out_returns)))
     if stop_after == "matched":
         return None
-    inventory = stored_stage(spark, os.path.join(run_dir, "inventory"), lambda: inventory_fact(t))
+    inventory = stored_stage(spark, os.path.join(run_dir, "inventory"),
+                             lambda: inventory_fact(t, context))
     if stop_after == "inventory":
         return None
     return stored_stage(spark, os.path.join(run_dir, "ledger"),

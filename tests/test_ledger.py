@@ -77,7 +77,7 @@ def test_without_fanout_one_row_per_posting(tables, ledger):
 
 def test_resumable_run_resumes_with_same_rows(spark, tables, ledger, tmp_path):
     run_dir = str(tmp_path / "run")
-    for stage in ("staged", "allocated", "matched", "inventory"):
+    for stage in ("staged", "context", "allocated", "matched", "inventory"):
         assert return_ledger_resumable(spark, tables, run_dir, stop_after=stage) is None
         assert os.path.exists(os.path.join(run_dir, stage if stage != "staged" else "staged"))
     result = return_ledger_resumable(spark, tables, run_dir)
