@@ -20,12 +20,12 @@ def _posting(subpost, seq, source, doc_type, doc_id, account, debit, credit, ori
             "posting", 1, "U1", 7, *origin, None, 1, "P1")
 
 
-def _tables(spark, receivable_debit: str) -> Tables:
+def _tables(spark, receivable_debit: str, allowance: str = "10.00") -> Tables:
     # Codes come in mixed case and with trailing blanks, as the sources allow.
     rows = {
         "memo_header": [("C1", "B01", "c ", 100, TS, TS, "BT1", D("-10.00"), "SH1")],
         "memo_line": [("C1", "B01", "C", 100, 1, "P1", D(3), "EA", D(3), "EA", None, TS, "SH1")],
-        "memo_adjustment": [("C1", "B01", "C", 100, 1, 1, D("10.00")),
+        "memo_adjustment": [("C1", "B01", "C", 100, 1, 1, D(allowance)),
                             ("C1", "B01", "C", 100, 1, 0, D("9.00"))],
         "return_header": [("C1", "B01", 500, "BT1", TS, "CU1", None, "SH1", "USD")] * 2,
         "return_line": [("C1", "B01", 500, n, "P1", "c", 100, 1, None, None, D("10.00"), D(1), "EA",
@@ -93,3 +93,30 @@ def test_out_of_tolerance(spark):
                 ("901-1_2", 3, None, None)]
     assert _rows(return_ledger(off)) == expected
     assert _rows(return_ledger(off, include_reconciled=True)) == expected
+
+
+# Detail is credit 30.00 less the allowance; the flag needs |gl - detail| >= 0.5% of a positive gl.
+@pytest.mark.parametrize("gl, allowance, flagged", [
+    ("20.09", "10.00", False),   # 0.45% off
+    ("20.11", "10.00", True),    # 0.55% off
+    ("20.00", "10.10", True),    # exactly 0.5% off
+    ("-20.00", "10.00", False),  # a negative posting is never flagged
+])
+def test_tolerance_boundaries(spark, gl, allowance, flagged):
+    t = _tables(spark, gl, allowance)
+    default = _rows(return_ledger(t))
+    split = [r for r in _rows(return_ledger(t, include_reconciled=True)) if r[1] == 2]
+    out_of_tolerance = [r for r in default if r[1] == 5]
+    if flagged:
+        # The type 5 row is the posting's last row by credit plus settled allowance.
+        assert [r[2:] for r in out_of_tolerance] == [(3, D(gl))] and not split
+    else:
+        assert not out_of_tolerance
+        assert sum(r[3] for r in split) == D(gl)
+        assert len(split) == 3
+
+
+def test_zero_posting_gives_no_row(spark):
+    t = _tables(spark, "0.00")
+    ids = [r[0] for r in _rows(return_ledger(t, include_reconciled=True))]
+    assert not [i for i in ids if i.startswith("900-1_")]
