@@ -1,0 +1,40 @@
+"""Connected components of a graph given as pairs, in few passes over the pairs.
+
+Alternates two steps until nothing changes: every node's larger neighbours are
+tied to its smallest neighbour, then its smaller ones are.  The number of
+rounds grows with the logarithm of the longest chain.  Each step groups pairs
+for a minimum only, which combines before the shuffle, and joins it back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..plans.stages import write_stage
+
+
+def component_labels(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """One row (node, component) for each node of `pairs`; component is the
+    smallest node reachable.  Pairs with a null side, and pairs of a node with
+    itself, are ignored."""
+    spark = pairs.sparkSession
+    edges = write_stage(spark, pairs.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "component_edges")
+    before = None
+    while True:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").select(F.explode(F.array(
+            F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.u", "e.v").where("u != v").distinct())
+        edges = write_stage(spark, small, "component_edges")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
