@@ -11,10 +11,10 @@ union.  The join is exact; every step only drops pairs that cannot link.
 3. In a bucket, every point is first held against one pivot.  The overlap of
    two sets is at most the sum of their vectors' coordinate minima; each
    point's most promising pivot is verified on the texts.
-4. Points that the verified links did not join are packed into leaves by size
-   and vector, an R-tree of two levels in each bucket.  Leaves are compared by
-   their boxes, then their points by coordinate minima; the texts decide on
-   the pairs that survive.
+4. Points that the verified links did not join are compared within their
+   buckets.  Large buckets pack them into leaves by size and vector, an R-tree
+   of two levels: leaves are compared by their boxes, then their points by
+   coordinate minima.  The texts decide on the pairs that survive.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.stages import write_stage
@@ -167,23 +167,29 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .select("id", "first"))
     filed = one.select("id", F.explode("prefix").alias("shingle"))
     pivots = filed.groupBy("shingle").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    buckets = write_stage(spark, filed.join(pivots, "shingle").select("shingle", "pivot", "id"), "similar_buckets")
-    vectors = write_stage(spark, one.select("id", "n", "counts", "excess").join(
-        buckets.select("id").distinct(), "id", "left_semi"), "similar_vectors")
+    buckets = write_stage(spark, filed.join(pivots, "shingle").select("shingle", "size", "pivot", "id"), "similar_buckets")
+    vectors = sized.groupBy("digest").agg(F.min(F.struct("id", "n", "counts", "excess")).alias("p")).select("p.*")
+    vectors = write_stage(spark, vectors.join(buckets.select("id").distinct(), "id", "left_semi"), "similar_vectors")
     other = vectors.select(*(F.col(c).alias(f"{c}_2") for c in vectors.columns))
     fit = (F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent)
-    best = (buckets.where("id != pivot").select("id", F.col("pivot").alias("id_2")).distinct()
-            .join(vectors, "id").join(other, "id_2").where(fit)
-            .withColumn("over", _bound(percent)("counts", "counts_2", "excess", "excess_2", "n", "n_2")).where("over >= 0")
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        return (pairs.distinct().join(vectors, "id").join(other, "id_2").where(fit)
+                .withColumn("over", _bound(percent)("counts", "counts_2", "excess", "excess_2", "n", "n_2")).where("over >= 0"))
+
+    best = (promising(buckets.where("id != pivot").select("id", F.col("pivot").alias("id_2")))
             .groupBy(F.col("id").alias("a")).agg(F.max_by("id_2", F.struct("over", "id_2")).alias("b")))
     links = write_stage(spark, _verified(write_stage(spark, best, "similar_stars"), texts, width, percent), "similar_links")
 
     joined = component_labels(links, "a", "b").select(F.col("node").alias("id"), "component")
-    state = buckets.select("shingle", "id").join(joined, "id", "left").select(
-        "shingle", "id", F.coalesce("component", "id").alias("own"))
-    mixed = state.groupBy("shingle").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x < y").select("shingle")
+    state = write_stage(spark, buckets.join(joined, "id", "left").select(
+        "shingle", "size", "id", F.coalesce("component", "id").alias("own")), "similar_state")
+    few, many = state.where(F.col("size") <= LEAF), state.where(F.col("size") > LEAF)
+    pairs = (few.join(few.select("shingle", F.col("id").alias("id_2"), F.col("own").alias("own_2")), "shingle")
+             .where("id < id_2 and own != own_2").select("id", "id_2"))
+    mixed = many.groupBy("shingle").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x < y").select("shingle")
     by_size = Window.partitionBy("shingle").orderBy("n", "counts", "id")
-    leaves = (state.join(mixed, "shingle").join(vectors, "id")
+    leaves = (many.join(mixed, "shingle").join(vectors, "id")
               .withColumn("leaf", F.floor((F.row_number().over(by_size) - 1) / LEAF))
               .groupBy("shingle", "leaf").agg(F.min("n").alias("low"), F.max("n").alias("high"),
                                               F.collect_list(F.struct("id", "n", "own", "counts", "excess")).alias("points")))
@@ -193,7 +199,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             & (F.col("high") * 100 >= F.col("low_2") * percent)
             & (F.col("high_2") * 100 >= F.col("low") * percent))
             .select(F.col("points").alias("left"), F.col("points_2").alias("right")))
-    rest = write_stage(spark, _leaf_pairs(near, percent), "similar_pairs")
+    rest = promising(pairs).select(F.col("id").alias("a"), F.col("id_2").alias("b")).union(_leaf_pairs(near, percent)).distinct()
+    rest = write_stage(spark, rest, "similar_pairs")
     links = links.union(_verified(rest, texts, width, percent))
     found = component_labels(links.union(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))), "a", "b")
 

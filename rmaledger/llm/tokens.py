@@ -79,9 +79,9 @@ def ids_digest(tokens: Column) -> Column:
     @F.arrow_udf("string")
     def digest(rows: pa.Array) -> pa.Array:
         out = []
-        for k in range(len(rows)):
-            text = pc.binary_join(pa.scalar(pc.cast(rows[k].values, pa.string()), pa.list_(pa.string())), " ") if rows[k].is_valid else None
-            out.append(hashlib.sha256(text.as_buffer() if text is not None else b"").hexdigest())
+        for start in range(0, len(rows), 500):
+            texts = pc.binary_join(pc.cast(rows.slice(start, 500), pa.list_(pa.string())), " ")
+            out += [hashlib.sha256(t.as_buffer() if t.is_valid else b"").hexdigest() for t in texts]
         return pa.array(out, pa.string())
     return digest(tokens)
 
