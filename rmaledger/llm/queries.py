@@ -9,12 +9,23 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .copies import exact_copies
+from .language import label_languages, train_languages
+from .leaks import find_leaks
+from .licences import licence_column
+from .pseudonyms import pseudonymise
+from .quality import score_quality, train_quality
 from .similar import similar_groups
 from .tokens import decode_column, encode_texts, ids_digest
+from .urls import judge_urls
+
+# Host, path and verdict of the url rules.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+# Documents with a lower quality score are rejected.
+GOOD_ENOUGH = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +55,51 @@ def copied_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the copy that is kept of its text."""
     return exact_copies(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host, path, fitting rule and verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url", "html"), rules).select(
+        "page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names."""
+    docs = _table(spark, folder, "documents").select("doc_id", licence_column(F.col("text")).alias("found"))
+    return docs.select("doc_id", "found.*")
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced.
+
+    The key comes from the environment variable PSEUDONYM_KEY unless given."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY", "unset"))
+
+
+def _remainder(n: int) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(n))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from the rows that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = _remainder(3) == 1
+    model = train_languages(docs.where(~held_out).select("text", "lang"))
+    return label_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.spans")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learned from the labels that aren't held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder(5) == 0
+    field = train_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, field).select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+                                             (F.col("quality_score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of its words found."""
+    return find_leaks(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
