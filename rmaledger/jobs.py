@@ -31,7 +31,9 @@ def _t(spark: SparkSession, location: str):
 
 
 def _run_key(location: str, *options: object) -> str:
-    text = "|".join([os.path.abspath(location), *map(str, options)])
+    """A key of the location, the same from any working directory, and the options."""
+    where = location if "://" in location or location.startswith("file:") else os.path.abspath(location)
+    text = "|".join([where, *map(str, options)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -53,10 +55,15 @@ def return_ledger_compact(spark: SparkSession, location: str) -> DataFrame:
     return _ledger.return_ledger_compact(_t(spark, location))
 
 
-def return_ledger_resumable(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
-    """Stored-stage run under the shared checkpoint folder; the same location resumes."""
-    run_dir = work_path(spark, "ledger_runs", run_id or _run_key(location))
-    return _runs.return_ledger_resumable(spark, _t(spark, location), run_dir)
+def return_ledger_resumable(spark: SparkSession, location: str, include_reconciled: bool = False,
+                            fan_out_returns: bool = True) -> DataFrame:
+    """Stored-stage run under the shared checkpoint folder.
+
+    A run of the same unchanged files with the same options resumes."""
+    tables = _t(spark, location)
+    files = _runs.source_files(spark, [table_path(location, name) for name in tables])
+    run_dir = work_path(spark, "ledger_runs", _run_key(location, files, include_reconciled, fan_out_returns))
+    return _runs.return_ledger_resumable(spark, tables, run_dir, include_reconciled, fan_out_returns)
 
 
 def compare_ledger_runs(spark: SparkSession, location: str) -> DataFrame:
@@ -193,6 +200,10 @@ def return_lines_without_header(spark: SparkSession, location: str) -> DataFrame
     return _reports.return_lines_without_header(_t(spark, location))
 
 
+def returns_with_lines(spark: SparkSession, location: str) -> DataFrame:
+    return _reports.returns_with_lines(_t(spark, location))
+
+
 def return_line_order_context(spark: SparkSession, location: str) -> DataFrame:
     return _reports.return_line_order_context(_t(spark, location))
 

@@ -170,7 +170,11 @@ def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True,
     """Reconciled posting matches over the (stored) allocated detail."""
     if context is None:
         context = staged_context(t, stage)
-    alloc = allocated_detail(t, return_detail(t, context))
+    detail = return_detail(t, context)
+    if stage:
+        # Allocation reads the detail three times.
+        detail = write_stage(t.spark, detail, "return_detail")
+    alloc = allocated_detail(t, detail)
     if stage:
         alloc = write_stage(t.spark, alloc, "allocated_detail")
     return match_and_reconcile(t, fan_out_returns, alloc)

@@ -72,6 +72,11 @@ def return_lines_without_header(t: Tables) -> DataFrame:
                           F.col("memo_line_no").isNotNull().alias("tied"), "credit")
 
 
+def returns_with_lines(t: Tables) -> DataFrame:
+    """Distinct return headers that some return line names."""
+    return semi_join(t["return_header"], t.raw("return_line"), RETURN_KEY)
+
+
 def returns_after_cutoff(t: Tables, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Distinct return headers dated strictly after `cutoff`."""
     rh = t["return_header"].where(F.col("returned_at") > F.lit(cutoff).cast("timestamp_ntz"))
@@ -300,7 +305,7 @@ def unbalanced_subposts(t: Tables) -> DataFrame:
 
 def late_postings(t: Tables, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Postings entered more than `days` days after their posting date."""
-    gl = t["gl_posting"]
+    gl = t.raw("gl_posting")
     late = F.col("created_at") > F.col("posted_at") + F.expr(f"INTERVAL {int(days)} DAYS")
     lag = F.expr("timestampdiff(MICROSECOND, posted_at, created_at)")
     return gl.where(late).select(

@@ -24,6 +24,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def source_files(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of every file under the paths, sorted."""
+    jvm, conf, found = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        files = hpath.getFileSystem(conf).listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 def stage_done(spark: SparkSession, path: str) -> bool:
     """A stage is finished when its commit marker is present."""
     return _exists(spark, os.path.join(path, "_SUCCESS"))

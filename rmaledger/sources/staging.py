@@ -47,19 +47,15 @@ def key_violations(df: DataFrame, name: str) -> DataFrame:
     line_keys = [k for k in keys if k in LINE_NUMBER_KEYS]
     nonpositive = (reduce(lambda a, b: a | b, [F.col(k) <= F.lit(0) for k in line_keys])
                    if line_keys else F.lit(False))
-    per_key = (df.where(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > 1)
-               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("conflicting_key_rows")))
-    flags = df.agg(
-        F.sum(F.when(any_null, 1).otherwise(0)).cast("bigint").alias("null_key_rows"),
-        F.sum(F.when(F.coalesce(nonpositive, F.lit(False)), 1).otherwise(0)).cast("bigint")
-        .alias("nonpositive_line_rows"))
-    # Both sides are single-row aggregates; a constant key joins them.
-    return (flags.withColumn("table_name", F.lit(name))
-            .join(per_key.withColumn("table_name", F.lit(name)), "table_name")
-            .select("table_name", F.coalesce("null_key_rows", F.lit(0)).alias("null_key_rows"),
-                    "conflicting_key_rows",
-                    F.coalesce("nonpositive_line_rows", F.lit(0)).alias("nonpositive_line_rows")))
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+    def rows(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return per_key.agg(rows(any_null).alias("null_key_rows"),
+                       rows(~any_null & (F.col("n") > 1)).alias("conflicting_key_rows"),
+                       rows(nonpositive).alias("nonpositive_line_rows")).select(
+        F.lit(name).alias("table_name"), "null_key_rows", "conflicting_key_rows", "nonpositive_line_rows")
 
 
 def validate_source_keys(tables: Tables) -> DataFrame:

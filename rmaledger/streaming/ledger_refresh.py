@@ -13,7 +13,9 @@ and handles each micro-batch in `foreachBatch`:
 4. the stored ledger is partitioned by posting month; each month holding an
    affected posting is rebuilt as its unaffected rows plus the recomputed
    rows, written first to a staging folder for the batch and then swapped in
-   with a dynamic partition overwrite.
+   with a dynamic partition overwrite.  Every rebuilt month also gets a row
+   without a posting, which readers skip: a month that loses its last row is
+   overwritten too.
 
 A batch retried after a failure reuses its finished staging folder, so the
 swap is repeated with the same rows; a batch that failed before staging
@@ -31,18 +33,17 @@ from pyspark.sql import functions as F
 from ..operators.postings import INVENTORY, RECEIVABLES, STOCK_RETURN
 from ..plans.ledger import FACT_COLUMNS, fact_schema, return_ledger
 from ..plans.runs import stage_done
+from ..plans.stages import write_stage
 from ..sources import SCHEMAS, Tables, normalise_code
-from .postings import DEFAULT_MAX_FILES, _is_dir
+from .postings import DEFAULT_MAX_FILES, _is_dir, stream_path
 
 PERIOD = "period"
 POSTING_KEY = ["subpost", "sequence"]
 
 
 def _feed(spark: SparkSession, source: str, name: str, max_files: int) -> DataFrame:
-    path = source if _is_dir(spark, source) else source + "*"
-    stream = (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
-              .parquet(path))
-    return stream
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+            .parquet(stream_path(spark, source)))
 
 
 def change_stream(spark: SparkSession, postings: str, return_lines: str,
@@ -92,6 +93,22 @@ def affected_postings(postings: DataFrame, batch_posts: DataFrame,
     return by_memo.unionByName(by_line).drop("source_n").distinct()
 
 
+def affected_tables(tables: Tables, affected: DataFrame, lines: DataFrame) -> Tables:
+    """The tables cut down to what the ledger rows of the affected postings need."""
+    source = normalise_code("source")
+    memos = affected.where(source == RECEIVABLES).select(
+        "company", F.col("entity").alias("branch"), F.col("document_id").alias("memo_id")).distinct()
+    memo, line = ["company", "branch", "memo_id"], ["company", "branch", "return_id", "return_line_no"]
+    named = affected.where(source == INVENTORY).select(
+        F.col("origin_company").alias("company"), F.col("origin_entity").alias("branch"),
+        F.col("origin_document").alias("return_id"), F.col("origin_line").alias("return_line_no")).distinct()
+    by_memo = lines.join(memos, memo, "left_semi")
+    by_line = lines.join(named, line, "left_semi").join(memos, memo, "left_anti")
+    of_memos = {name: tables.raw(name).join(memos, memo, "left_semi").select(*SCHEMAS[name].names)
+                for name in ("memo_header", "memo_line", "memo_adjustment")}
+    return tables.with_raw(gl_posting=affected, return_line=by_memo.unionByName(by_line), **of_memos)
+
+
 def with_period(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn(PERIOD, F.date_format("transaction_at", "yyyy-MM"))
 
@@ -108,16 +125,17 @@ def refresh_batch(spark: SparkSession, tables: Tables, root: str, target: str,
         lines = _store(spark, root, "return_line").select(*SCHEMAS["return_line"].names)
         stored_posts = _store(spark, root, "gl_posting").select(*SCHEMAS["gl_posting"].names)
         affected = affected_postings(stored_posts, batch_posts, batch_lines)
-        current = tables.with_raw(gl_posting=affected, return_line=lines)
-        fresh = with_period(return_ledger(current))
+        affected = write_stage(spark, affected, "affected_postings")
+        fresh = with_period(return_ledger(affected_tables(tables, affected, lines)))
         keys = affected.select(*POSTING_KEY)
         if _is_dir(spark, target):
             old = spark.read.parquet(target)
             old_months = old.join(keys, POSTING_KEY, "left_semi").select(PERIOD)
             months = fresh.select(PERIOD).unionByName(old_months).distinct()
-            kept = (old.join(months, old[PERIOD].eqNullSafe(months[PERIOD]), "left_semi")
+            kept = (old.where(F.col("subpost").isNotNull()).join(months, old[PERIOD].eqNullSafe(months[PERIOD]), "left_semi")
                     .join(keys, POSTING_KEY, "left_anti"))
-            rebuilt = kept.select(*fresh.columns).unionByName(fresh)
+            rebuilt = (kept.select(*fresh.columns).unionByName(fresh)
+                       .unionByName(months, allowMissingColumns=True))
         else:
             rebuilt = fresh
         rebuilt.write.mode("overwrite").parquet(staging)
@@ -143,4 +161,4 @@ def run_ledger_refresh(spark: SparkSession, tables: Tables, postings: str, retur
     query.awaitTermination()
     if not _is_dir(spark, target):
         return spark.createDataFrame([], fact_schema())
-    return spark.read.parquet(target).select(*[n for n, _, _ in FACT_COLUMNS])
+    return spark.read.parquet(target).where(F.col("subpost").isNotNull()).select(*[n for n, _, _ in FACT_COLUMNS])

@@ -32,16 +32,22 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def stream_path(spark: SparkSession, source: str) -> str:
+    """A landing folder as it is; a single file as a pattern that only its own name matches,
+    since streams read folders and patterns."""
+    if _is_dir(spark, source):
+        return source
+    return f"{source[:-1]}[{source[-1]}]"
+
+
 def posting_stream(spark: SparkSession, source: str,
                    max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """The posting feed as a stream with the declared schema.
 
-    `source` is a landing folder of Parquet files, or one Parquet file (then
-    that file and any later files sharing its name as prefix are read).
+    `source` is a landing folder of Parquet files, or one Parquet file.
     """
-    path = source if _is_dir(spark, source) else source + "*"
     return (spark.readStream.schema(SCHEMAS["gl_posting"])
-            .option("maxFilesPerTrigger", max_files).parquet(path))
+            .option("maxFilesPerTrigger", max_files).parquet(stream_path(spark, source)))
 
 
 def staged_posting_rows(postings: DataFrame) -> DataFrame:
