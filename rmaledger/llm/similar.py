@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.components import component_labels
 from ..plans.stages import write_stage
-from .components import component_labels
 from .words import shingle_sets
 
 GROUPS = 128
