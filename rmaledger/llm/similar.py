@@ -4,7 +4,8 @@ Two documents link when their sets share at least `percent` per cent of their
 union.  The join is exact; every step only drops pairs that cannot link.
 
 1. Documents with equal sets become one point.  A point is the document's
-   vector of shingle counts, the shingles dealt into groups by hash.
+   vector of shingle counts, the shingles dealt by hash into about as many
+   groups as there are shingles.
 2. Points go into one bucket per shingle of a prefix of their set.  All sets
    are ordered alike, shingles that many documents share last, and the prefix
    is so long that two linking sets must have a shingle of it in common.
@@ -32,10 +33,19 @@ from ..operators.components import component_labels
 from ..plans.stages import write_stage
 from .words import shingle_sets
 
-GROUPS = 128
 LEAF = 64
 
 
+def _groups(n: int) -> int:
+    """Groups of a set of n shingles: a power of two near n, so that vectors of other lengths can be folded to it."""
+    return 1 << min(16, max(6, (n - 1).bit_length()))
+
+
+def _folded(counts: bytes, groups: int) -> np.ndarray:
+    """A count vector as if its shingles had been dealt into fewer groups."""
+    return np.frombuffer(counts, "u1").reshape(-1, groups).sum(axis=0, dtype="i4")
+
+
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
@@ -69,7 +79,8 @@ def _points(texts: DataFrame, width: int, percent: int, common: np.ndarray) -> D
         for batch in _slices(batches):
             rows = []
             for s in shingle_sets(batch.column("text"), width):
-                counts = np.bincount((s % np.uint64(GROUPS)).astype("i8"), minlength=GROUPS)
+                groups = _groups(len(s))
+                counts = np.bincount((s % np.uint64(groups)).astype("i8"), minlength=groups)
                 held = np.minimum(counts, 255).astype("u1")
                 length = len(s) - -(-len(s) * percent // 100) + 1 if len(s) else 0
                 if len(common) and len(s):
@@ -97,8 +108,11 @@ def _bound(percent: int):
     @F.pandas_udf("long")
     def bound(a: pd.Series, b: pd.Series, x: pd.Series, y: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
         """How far the sum of coordinate minima exceeds the overlap needed; below 0 the pair can't link."""
-        least = np.minimum(np.frombuffer(b"".join(a), "u1"), np.frombuffer(b"".join(b), "u1"))
-        most = least.reshape(-1, GROUPS).sum(axis=1, dtype="i8") + np.minimum(x, y)
+        least = []
+        for left, right in zip(a, b):
+            groups = min(len(left), len(right))
+            least.append(np.minimum(_folded(left, groups), _folded(right, groups)).sum())
+        most = np.array(least, "i8") + np.minimum(x.to_numpy(), y.to_numpy())
         return pd.Series(most - _needed(n.to_numpy(), m.to_numpy(), percent))
     return bound
 
@@ -130,7 +144,8 @@ def _leaf_pairs(leaves: DataFrame, percent: int) -> DataFrame:
             found = []
             for row in batch.to_pylist():
                 left, right = row["left"], row["right"]
-                a, b = (np.frombuffer(b"".join(p["counts"] for p in side), "u1").reshape(-1, GROUPS) for side in (left, right))
+                groups = min(len(p["counts"]) for p in left + right)
+                a, b = (np.stack([_folded(p["counts"], groups) for p in side]) for side in (left, right))
                 ids, n, own, more = zip(*((np.array([p["id"] for p in side]), np.array([p["n"] for p in side]),
                                            np.array([p["own"] for p in side]), np.array([p["excess"] for p in side]))
                                           for side in (left, right)))
