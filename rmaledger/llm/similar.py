@@ -34,6 +34,8 @@ from ..plans.stages import write_stage
 from .words import shingle_sets
 
 LEAF = 64
+# Groups of the short vectors that pairs are held against first.
+BRIEF = 128
 
 
 def _groups(n: int) -> int:
@@ -73,7 +75,8 @@ def common_shingles(texts: DataFrame, width: int, sample: int, most: int) -> np.
 def _points(texts: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
     """Per document: size, digest, prefix and count vector of its shingle set."""
     schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("digest", pa.binary()),
-                        ("prefix", pa.list_(pa.int64())), ("counts", pa.binary()), ("excess", pa.int64())])
+                        ("prefix", pa.list_(pa.int64())), ("counts", pa.binary()), ("excess", pa.int64()),
+                        ("brief", pa.binary()), ("brief_excess", pa.int64())])
 
     def point(batches):
         for batch in _slices(batches):
@@ -82,6 +85,8 @@ def _points(texts: DataFrame, width: int, percent: int, common: np.ndarray) -> D
                 groups = _groups(len(s))
                 counts = np.bincount((s % np.uint64(groups)).astype("i8"), minlength=groups)
                 held = np.minimum(counts, 255).astype("u1")
+                few = counts.reshape(-1, min(groups, BRIEF)).sum(axis=0)
+                brief = np.minimum(few, 255).astype("u1")
                 length = len(s) - -(-len(s) * percent // 100) + 1 if len(s) else 0
                 if len(common) and len(s):
                     at = np.minimum(np.searchsorted(common, s), len(common) - 1)
@@ -90,13 +95,15 @@ def _points(texts: DataFrame, width: int, percent: int, common: np.ndarray) -> D
                 else:
                     ordered = s
                 rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
-                             ordered[:length].view("i8"), held.tobytes(), int(counts.sum()) - int(held.sum())))
-            columns = list(zip(*rows)) if rows else [[]] * 5
+                             ordered[:length].view("i8"), held.tobytes(), int(counts.sum()) - int(held.sum()),
+                             brief.tobytes(), int(few.sum()) - int(brief.sum())))
+            columns = list(zip(*rows)) if rows else [[]] * 7
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:]))],
                 schema=schema)
 
-    return texts.mapInArrow(point, "id long, n long, digest binary, prefix array<long>, counts binary, excess long")
+    return texts.mapInArrow(point, "id long, n long, digest binary, prefix array<long>, counts binary, excess long, "
+                            "brief binary, brief_excess long")
 
 
 def _needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -183,14 +190,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     filed = one.select("id", F.explode("prefix").alias("shingle"))
     pivots = filed.groupBy("shingle").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     buckets = write_stage(spark, filed.join(pivots, "shingle").select("shingle", "size", "pivot", "id"), "similar_buckets")
-    vectors = sized.groupBy("digest").agg(F.min(F.struct("id", "n", "counts", "excess")).alias("p")).select("p.*")
+    vectors = sized.groupBy("digest").agg(F.min(F.struct("id", "n", "counts", "excess", "brief", "brief_excess")).alias("p")).select("p.*")
     vectors = write_stage(spark, vectors.join(buckets.select("id").distinct(), "id", "left_semi"), "similar_vectors")
-    other = vectors.select(*(F.col(c).alias(f"{c}_2") for c in vectors.columns))
-    fit = (F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent)
 
     def promising(pairs: DataFrame) -> DataFrame:
-        return (pairs.distinct().join(vectors, "id").join(other, "id_2").where(fit)
-                .withColumn("over", _bound(percent)("counts", "counts_2", "excess", "excess_2", "n", "n_2")).where("over >= 0"))
+        """The pairs (id, id_2) that pass the bound, by short vectors and then by long ones."""
+        pairs = pairs.distinct()
+        for counts, excess in (("brief", "brief_excess"), ("counts", "excess")):
+            left = vectors.select("id", "n", F.col(counts).alias("v"), F.col(excess).alias("x"))
+            right = left.toDF("id_2", "n_2", "v_2", "x_2")
+            pairs = (pairs.select("id", "id_2").join(left, "id").join(right, "id_2")
+                     .where(F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent)
+                     .withColumn("over", _bound(percent)("v", "v_2", "x", "x_2", "n", "n_2")).where("over >= 0"))
+        return pairs
 
     best = (promising(buckets.where("id != pivot").select("id", F.col("pivot").alias("id_2")))
             .groupBy(F.col("id").alias("a")).agg(F.max_by("id_2", F.struct("over", "id_2")).alias("b")))
