@@ -19,6 +19,7 @@ from .plans import ledger as _ledger
 from .plans import reasons as _reasons
 from .plans import reports as _reports
 from .plans import runs as _runs
+from .plans import tracing as _tracing
 from .plans.stages import write_stage
 from .session import checkpoint_root, new_run_id, work_path
 from .sources import load_tables, table_path
@@ -262,6 +263,22 @@ def memo_return_components(spark: SparkSession, location: str) -> DataFrame:
     return _reports.memo_return_components(_t(spark, location))
 
 
+def credit_memo_match(spark: SparkSession, location: str) -> DataFrame:
+    return _tracing.credit_memo_match(_t(spark, location))
+
+
+def return_line_ledger_coverage(spark: SparkSession, location: str) -> DataFrame:
+    return _tracing.return_line_ledger_coverage(_t(spark, location))
+
+
+def ledger_by_period(spark: SparkSession, location: str) -> DataFrame:
+    return _tracing.ledger_by_period(_t(spark, location))
+
+
+def period_balance_history(spark: SparkSession, location: str) -> DataFrame:
+    return _tracing.period_balance_history(_t(spark, location))
+
+
 def return_reason_classifier(spark: SparkSession, location: str) -> DataFrame:
     return _reasons.return_reason_classifier(_t(spark, location))
 

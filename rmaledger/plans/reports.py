@@ -313,15 +313,25 @@ def late_postings(t: Tables, days: int = LATE_AFTER_DAYS) -> DataFrame:
         F.floor(lag / F.lit(86_400_000_000)).cast("bigint").alias("lag_days"))
 
 
-def posting_lag_quantiles(t: Tables, accuracy: int = 100_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of posting-to-entry delay per source."""
+def posting_lag_quantiles(t: Tables, step: float = 0.01) -> DataFrame:
+    """Median, 90th and 99th percentile of posting-to-entry delay per source, each within `step` of the exact value.
+
+    Delays are counted in bins whose width is a share of the delay, so the
+    running counts go over a few thousand bins however many postings there are.
+    """
     gl = t["gl_posting"].where(F.col("posted_at").isNotNull() & F.col("created_at").isNotNull())
     hours = (F.expr("timestampdiff(MICROSECOND, posted_at, created_at)").cast("double")
              / F.lit(3_600_000_000.0))
-    q = F.percentile_approx(hours, [0.5, 0.9, 0.99], accuracy)
-    out = gl.groupBy("source").agg(F.count(F.lit(1)).alias("row_count"), q.alias("q"))
-    return out.select("source", "row_count", F.col("q")[0].alias("p50"),
-                      F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+    size = F.floor(F.log(F.abs("hours")) / F.log(F.lit(1 + step)))
+    bins = (gl.select("source", hours.alias("hours"))
+            .groupBy("source", F.signum("hours").alias("sign"), size.alias("size"))
+            .agg(F.max("hours").alias("top"), F.count(F.lit(1)).alias("n")))
+    whole = Window.partitionBy("source")
+    bins = bins.select("source", "top", F.sum("n").over(whole).alias("row_count"),
+                       F.sum("n").over(whole.orderBy("top")).alias("below"))
+    return bins.groupBy("source", "row_count").agg(*(
+        F.min(F.when(F.col("below") * 100 >= F.col("row_count") * q, F.col("top"))).alias(f"p{q}")
+        for q in (50, 90, 99)))
 
 
 # --- credit reports ------------------------------------------------------------
