@@ -48,10 +48,17 @@ def _folded(counts: bytes, groups: int) -> np.ndarray:
     return np.frombuffer(counts, "u1").reshape(-1, groups).sum(axis=0, dtype="i4")
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches, of at most so many rows, and of so many bytes unless one row is larger."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        parts = [batch.slice(start, rows) for start in range(0, batch.num_rows, rows)][::-1]
+        while parts:
+            part = parts.pop()
+            if part.num_rows > 1 and part.nbytes > most_bytes:
+                half = part.num_rows // 2
+                parts += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
 
 
 def common_shingles(texts: DataFrame, width: int, sample: int, most: int) -> np.ndarray:
