@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from .words import word_lists
 
 BLOCK = 32
+# Rows that a task holds at once: of words' latent vectors, and of windows compared with the passages.
+GATHERED, COMPARED = 1 << 14, 1 << 11
 _MARKS = ".,;:!?\"'()[]"
 
 
@@ -176,21 +178,25 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine:
         wanted[heavy[follows[heavy]] + 1] = True
         hits = np.flatnonzero(wanted[place] & (codes >= 0) & (weights[codes] > 0))
         sums = np.zeros((len(text) + 1, latent.shape[1]), "f4")
-        starts = np.flatnonzero(np.diff(place[hits], prepend=-1))
-        sums[place[hits][starts]] = np.add.reduceat(latent[codes[hits]], starts, axis=0)
-        near = sums[heavy] + np.where(follows[heavy, None], sums[heavy + 1], 0)
-        dots = near @ targets.T / norms
-        size = np.sqrt(mass[heavy] + np.where(follows[heavy], mass[heavy + 1], 0))[:, None]
-        rows, columns = np.nonzero((dots >= cosine * size) & (dots >= 0.4 * norms))
+        for start in range(0, len(hits), GATHERED):
+            some = hits[start:start + GATHERED]
+            starts = np.flatnonzero(np.diff(place[some], prepend=-1))
+            sums[place[some][starts]] += np.add.reduceat(latent[codes[some]], starts, axis=0)
         best: dict[tuple[int, int], float] = {}
-        for row, column in zip(rows.tolist(), columns.tolist()):
-            block, item = heavy[row], int(owner[column])
-            k, target = int(text[block]), coded[item]
-            middle = offsets[k] + (block - first[k]) * BLOCK
-            region = codes[max(offsets[k], middle - len(target)):min(offsets[k + 1], middle + 2 * BLOCK + len(target))]
-            share = common_length(target, region) / len(target)
-            if share >= same or share >= alike and _holds(region, target[-answer_words:]):
-                best[k, item] = max(share, best.get((k, item), 0.0))
+        for start in range(0, len(heavy), COMPARED):
+            windows = heavy[start:start + COMPARED]
+            near = sums[windows] + np.where(follows[windows, None], sums[windows + 1], 0)
+            dots = near @ targets.T / norms
+            size = np.sqrt(mass[windows] + np.where(follows[windows], mass[windows + 1], 0))[:, None]
+            rows, columns = np.nonzero((dots >= cosine * size) & (dots >= 0.4 * norms))
+            for block, column in zip(windows[rows].tolist(), columns.tolist()):
+                k, item = int(text[block]), int(owner[column])
+                target = coded[item]
+                middle = offsets[k] + (block - first[k]) * BLOCK
+                region = codes[max(offsets[k], middle - len(target)):min(offsets[k + 1], middle + 2 * BLOCK + len(target))]
+                share = common_length(target, region) / len(target)
+                if share >= same or share >= alike and _holds(region, target[-answer_words:]):
+                    best[k, item] = max(share, best.get((k, item), 0.0))
         yield from ((k, item, share) for (k, item), share in best.items())
 
     item_type = items.limit(0).toArrow().schema.field("item").type
