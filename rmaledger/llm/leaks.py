@@ -15,6 +15,7 @@ passages apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,8 @@ def _document_counts(texts: DataFrame, vocabulary: dict[str, int]) -> np.ndarray
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(vocabulary), "i8")
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                codes, offsets = _coded(batch.column("text").slice(start, 2000), vocabulary)
+            for start in range(0, batch.num_rows, 500):
+                codes, offsets = _coded(batch.column("text").slice(start, 500), vocabulary)
                 text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
                 pairs = np.unique((text * len(vocabulary) + codes)[codes >= 0])
                 sums += np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
@@ -107,17 +108,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     and empty texts.  Items are searched in blocks of `block_items`, each in a
     space of its own, so what tasks are sent stays bounded.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna(subset=["text"]).distinct()
     blocks = max(1, -(-items.count() // block_items))
     kind, item_kind = texts.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     schema = f"id {kind}, item {item_kind}, share double"
-    found = spark.createDataFrame([], schema)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        found = found.union(_search(texts, rows, schema, rank, cosine, same, alike, answer_words, least_words))
-    return found.toDF(id_col, item_col, "share")
+    found = [_search(texts, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), schema,
+                     rank, cosine, same, alike, answer_words, least_words) for block in range(blocks)]
+    return reduce(DataFrame.union, found).toDF(id_col, item_col, "share")
 
 
 def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine: float, same: float, alike: float,
@@ -128,7 +126,7 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine:
     names = [item for (item, _), words in zip(held, lists) if len(words) >= least_words]
     lists = [words for words in lists if len(words) >= least_words]
     if not lists:
-        return texts.sparkSession.createDataFrame([], schema)
+        return texts.where("false").select(F.from_json(F.lit("{}"), schema).alias("none")).select("none.*")
     vocabulary = {w: k for k, w in enumerate(sorted({w for words in lists for w in words}))}
     coded = [np.array([vocabulary[w] for w in words], "i4") for words in lists]
     counts, total = _document_counts(texts, vocabulary), max(1, texts.count())
@@ -140,7 +138,7 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine:
     # Long items are compared by passages of a window's length.
     parts = [(k, c[s:s + 2 * BLOCK]) for k, c in enumerate(coded) for s in range(0, max(1, len(c) - BLOCK), 2 * BLOCK)]
     words = sorted(vocabulary)
-    passages = texts.sparkSession.createDataFrame([(" ".join(words[i] for i in c),) for _, c in parts], "text string")
+    passages = texts.sparkSession.createDataFrame(pa.table({"text": [" ".join(words[i] for i in c) for _, c in parts]}))
     basis = latent_space(passages, vocabulary, weights, min(rank, len(parts)))
     latent = (weights[:, None] * basis).astype("f4")
     targets = np.stack([latent[c].sum(axis=0) for _, c in parts])

@@ -137,6 +137,6 @@ def score_quality(docs: DataFrame, field: LineField, text_col: str = "text") ->
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [_document_scores(*line_features(texts.slice(k, 2000)), field) for k in range(0, len(texts), 2000)]
+            parts = [_document_scores(*line_features(texts.slice(k, 500)), field) for k in range(0, len(texts), 500)]
             yield pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
     return docs.withColumn("quality_score", score(F.col(text_col)))
