@@ -133,9 +133,7 @@ def reconcile_postings(reconciled: DataFrame) -> DataFrame:
 
 def non_revenue_rows(reconciled: DataFrame) -> DataFrame:
     """Row type 4: matched postings whose account matched no detail line."""
-    return (reconciled.where(F.col("row_type").isNull())
-            .withColumn("row_type", F.lit(4))
-            .withColumn("rounded_gl_amount", F.col("amount")))
+    return classify_postings(reconciled).where(F.col("row_type") == 4)
 
 
 def out_of_tolerance_rows(reconciled: DataFrame) -> DataFrame:
@@ -144,12 +142,7 @@ def out_of_tolerance_rows(reconciled: DataFrame) -> DataFrame:
     The row keeps that line's keys and quantities; credit, adjustment and
     reason are cleared.
     """
-    return (reconciled.where(F.col("flagged") & (F.col("gl_row_number") == F.col("last_row_number")))
-            .withColumn("row_type", F.lit(5))
-            .withColumn("line_credit", F.lit(None).cast(CENTS))
-            .withColumn("settled", F.lit(None).cast(CENTS))
-            .withColumn("reason", F.lit(None).cast("string"))
-            .withColumn("rounded_gl_amount", F.col("amount")))
+    return classify_postings(reconciled).where(F.col("row_type") == 5)
 
 
 def unflagged_rows(reconciled: DataFrame) -> DataFrame:
@@ -164,15 +157,7 @@ def reconciled_rows(reconciled: DataFrame) -> DataFrame:
     also takes the rounded difference when the amounts differ; a line without
     credit (a placeholder) takes the whole posting amount.
     """
-    rows = unflagged_rows(reconciled)
-    base = F.col("line_credit") + F.col("settled")
-    last = ((F.col("gl_row_number") == F.col("last_row_number"))
-            & (F.col("gl_amount") != F.col("calculated_amount")))
-    amount = (F.when(F.col("line_credit").isNull(), F.col("amount"))
-              .when(F.coalesce(last, F.lit(False)), base + round_cents(F.coalesce(F.col("difference"),
-                                                                                 F.lit(0))))
-              .otherwise(base))
-    return rows.withColumn("rounded_gl_amount", amount.cast("decimal(19,4)"))
+    return classify_postings(reconciled, include_reconciled=True).where(F.col("row_type") < 4)
 
 
 def match_and_reconcile(t: Tables, fan_out_returns: bool = True,
@@ -182,11 +167,7 @@ def match_and_reconcile(t: Tables, fan_out_returns: bool = True,
 
 
 def classify_postings(reconciled: DataFrame, include_reconciled: bool = False) -> DataFrame:
-    """Row types 4 and 5 (and 1 and 2 with `include_reconciled`) in one pass.
-
-    Equivalent to the union of `non_revenue_rows`, `out_of_tolerance_rows`
-    and `reconciled_rows`, but reads the matched rows once.
-    """
+    """Row types 4 and 5 (and 1 and 2 with `include_reconciled`) in one pass over the matched rows."""
     untyped = F.col("row_type").isNull()
     last = F.col("gl_row_number") == F.col("last_row_number")
     flagged = F.col("flagged")
