@@ -1,9 +1,10 @@
 """Benchmark passages that found their way into documents, verbatim or paraphrased.
 
 The benchmark's passages, weighted by how rare their words are in the
-documents, span a latent space: a randomised SVD finds it from sums over the
-passages that tasks compute apart.  Every 64-word window of every document is
-projected into it and compared with all passages by cosine.  Where they are
+documents, span latent spaces: a randomised SVD finds each from sums over the
+passages that tasks compute apart.  A space holds no more passages than it has
+dimensions, so each keeps its full length there.  Every 64-word window of every
+document is projected into them and compared with all passages by cosine.  Where they are
 near, the longest common subsequence of words decides; a looser match counts
 only if the passage's answer stands there too.
 
@@ -19,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .words import word_lists
@@ -105,8 +106,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     A share of `same` counts; one of `alike` counts if the item's last
     `answer_words` words, its answer, stand there too.  Items of fewer than
     `least_words` words are too common to tell and match nothing, as do null
-    and empty texts.  Items are searched in blocks of `block_items`, each in a
-    space of its own, so what tasks are sent stays bounded.
+    and empty texts.  Passages share a space of at most `rank` dimensions
+    with as many others at most.  Each pass over the documents searches about
+    `block_items` items, so what tasks are sent stays bounded.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna(subset=["text"]).distinct()
@@ -118,6 +120,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return reduce(DataFrame.union, found).toDF(id_col, item_col, "share")
 
 
+def _space(spark: SparkSession, parts: list[tuple[int, np.ndarray]], words: list[str], weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A space with a dimension for each of some passages (item, words).
+
+    Returns each word's row among the latent vectors (-1 for words of other
+    passages), the vectors, the passages' own vectors, their norms and items."""
+    used = np.unique(np.concatenate([c for _, c in parts]))
+    row = np.full(len(words), -1, "i4")
+    row[used] = np.arange(len(used))
+    passages = spark.createDataFrame(pa.table({"text": [" ".join(words[i] for i in c) for _, c in parts]}))
+    basis = latent_space(passages, {words[i]: k for k, i in enumerate(used)}, weights[used], len(parts))
+    latent = (weights[used, None] * basis).astype("f4")
+    targets = np.stack([latent[row[c]].sum(axis=0) for _, c in parts])
+    return row, latent, targets, np.maximum(1e-6, np.linalg.norm(targets, axis=1)), np.array([k for k, _ in parts])
+
+
 def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine: float, same: float, alike: float,
             answer_words: int, least_words: int) -> DataFrame:
     held = [(r.item, r.text) for r in items.orderBy("item", "text").collect()]
@@ -138,12 +155,7 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine:
     # Long items are compared by passages of a window's length.
     parts = [(k, c[s:s + 2 * BLOCK]) for k, c in enumerate(coded) for s in range(0, max(1, len(c) - BLOCK), 2 * BLOCK)]
     words = sorted(vocabulary)
-    passages = texts.sparkSession.createDataFrame(pa.table({"text": [" ".join(words[i] for i in c) for _, c in parts]}))
-    basis = latent_space(passages, vocabulary, weights, min(rank, len(parts)))
-    latent = (weights[:, None] * basis).astype("f4")
-    targets = np.stack([latent[c].sum(axis=0) for _, c in parts])
-    norms = np.maximum(1e-6, np.linalg.norm(targets, axis=1))
-    owner = np.array([k for k, _ in parts])
+    spaces = [_space(texts.sparkSession, parts[s:s + rank], words, weights) for s in range(0, len(parts), rank)]
     energy = weights ** 2
     least = 0.5 * min(energy[c].sum() for _, c in parts)
 
@@ -175,26 +187,28 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine:
         wanted[heavy] = True
         wanted[heavy[follows[heavy]] + 1] = True
         hits = np.flatnonzero(wanted[place] & (codes >= 0) & (weights[codes] > 0))
-        sums = np.zeros((len(text) + 1, latent.shape[1]), "f4")
-        for start in range(0, len(hits), GATHERED):
-            some = hits[start:start + GATHERED]
-            starts = np.flatnonzero(np.diff(place[some], prepend=-1))
-            sums[place[some][starts]] += np.add.reduceat(latent[codes[some]], starts, axis=0)
         best: dict[tuple[int, int], float] = {}
-        for start in range(0, len(heavy), COMPARED):
-            windows = heavy[start:start + COMPARED]
-            near = sums[windows] + np.where(follows[windows, None], sums[windows + 1], 0)
-            dots = near @ targets.T / norms
-            size = np.sqrt(mass[windows] + np.where(follows[windows], mass[windows + 1], 0))[:, None]
-            rows, columns = np.nonzero((dots >= cosine * size) & (dots >= 0.4 * norms))
-            for block, column in zip(windows[rows].tolist(), columns.tolist()):
-                k, item = int(text[block]), int(owner[column])
-                target = coded[item]
-                middle = offsets[k] + (block - first[k]) * BLOCK
-                region = codes[max(offsets[k], middle - len(target)):min(offsets[k + 1], middle + 2 * BLOCK + len(target))]
-                share = common_length(target, region) / len(target)
-                if share >= same or share >= alike and _holds(region, target[-answer_words:]):
-                    best[k, item] = max(share, best.get((k, item), 0.0))
+        for row, latent, targets, norms, owner in spaces:
+            own = hits[row[codes[hits]] >= 0]
+            sums = np.zeros((len(text) + 1, latent.shape[1]), "f4")
+            for start in range(0, len(own), GATHERED):
+                some = own[start:start + GATHERED]
+                starts = np.flatnonzero(np.diff(place[some], prepend=-1))
+                sums[place[some][starts]] += np.add.reduceat(latent[row[codes[some]]], starts, axis=0)
+            for start in range(0, len(heavy), COMPARED):
+                windows = heavy[start:start + COMPARED]
+                near = sums[windows] + np.where(follows[windows, None], sums[windows + 1], 0)
+                dots = near @ targets.T / norms
+                size = np.sqrt(mass[windows] + np.where(follows[windows], mass[windows + 1], 0))[:, None]
+                rows, columns = np.nonzero((dots >= cosine * size) & (dots >= 0.4 * norms))
+                for block, column in zip(windows[rows].tolist(), columns.tolist()):
+                    k, item = int(text[block]), int(owner[column])
+                    target = coded[item]
+                    middle = offsets[k] + (block - first[k]) * BLOCK
+                    region = codes[max(offsets[k], middle - len(target)):min(offsets[k + 1], middle + 2 * BLOCK + len(target))]
+                    share = common_length(target, region) / len(target)
+                    if share >= same or share >= alike and _holds(region, target[-answer_words:]):
+                        best[k, item] = max(share, best.get((k, item), 0.0))
         yield from ((k, item, share) for (k, item), share in best.items())
 
     item_type = items.limit(0).toArrow().schema.field("item").type

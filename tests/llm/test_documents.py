@@ -104,6 +104,21 @@ def test_leaks_verbatim_paraphrased_and_clean(spark):
     assert leaks.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def _passages(seed: int, n: int) -> list[list[str]]:
+    """Passages of 30 to 50 words, few words being frequent and many rare."""
+    pick, words = random.Random(seed), _words(seed, 4000)
+    return [[words[int(4000 * pick.random() ** 3)] for _ in range(pick.randint(30, 50))] for _ in range(n)]
+
+
+@pytest.mark.parametrize("n", [600, 2000])
+def test_leaks_of_large_benchmarks(spark, n):
+    items, around = _passages(7, n), _passages(8, 2 * n)
+    docs = spark.createDataFrame([(k, " ".join(around[2 * k] + item + around[2 * k + 1])) for k, item in enumerate(items)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, bench).collect()}
+    assert got == {(k, k) for k in range(n)}
+
+
 def _held_out(n: int, part: int):
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(n)) == part
 
