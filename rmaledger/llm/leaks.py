@@ -4,9 +4,10 @@ The benchmark's passages, weighted by how rare their words are in the
 documents, span latent spaces: a randomised SVD finds each from sums over the
 passages that tasks compute apart.  A space holds no more passages than it has
 dimensions, so each keeps its full length there.  Every 64-word window of every
-document is projected into them and compared with all passages by cosine.  Where they are
-near, the longest common subsequence of words decides; a looser match counts
-only if the passage's answer stands there too.
+document is projected into them and onto all passages.  Where it reaches enough
+of a passage's own length, whatever else the window holds, the longest common
+subsequence of words decides; a looser match counts only if the passage's
+answer stands there too.
 
 The corpus gives the word statistics, not the space: its variance lies in
 frequent words, and a space fitted to it would lose the rare words that tell
@@ -98,12 +99,14 @@ def _holds(words: np.ndarray, part: np.ndarray) -> bool:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", rank: int = 256, cosine: float = 0.4,
+               item_col: str = "item_id", item_text_col: str = "text", rank: int = 256, reach: float = 0.4,
                same: float = 0.8, alike: float = 0.6, answer_words: int = 5, least_words: int = 8,
                block_items: int = 2000) -> DataFrame:
     """(id, item, share): documents that hold a benchmark item, and the share of its words found there in order.
 
-    A share of `same` counts; one of `alike` counts if the item's last
+    Windows that reach the share `reach` of a passage's length are compared
+    word by word.  A verbatim passage lies within two windows, so one of them
+    reaches half.  A share of `same` words counts; one of `alike` counts if the item's last
     `answer_words` words, its answer, stand there too.  Items of fewer than
     `least_words` words are too common to tell and match nothing, as do null
     and empty texts.  Passages share a space of at most `rank` dimensions
@@ -116,7 +119,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     kind, item_kind = texts.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     schema = f"id {kind}, item {item_kind}, share double"
     found = [_search(texts, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), schema,
-                     rank, cosine, same, alike, answer_words, least_words) for block in range(blocks)]
+                     rank, reach, same, alike, answer_words, least_words) for block in range(blocks)]
     return reduce(DataFrame.union, found).toDF(id_col, item_col, "share")
 
 
@@ -135,7 +138,7 @@ def _space(spark: SparkSession, parts: list[tuple[int, np.ndarray]], words: list
     return row, latent, targets, np.maximum(1e-6, np.linalg.norm(targets, axis=1)), np.array([k for k, _ in parts])
 
 
-def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine: float, same: float, alike: float,
+def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, reach: float, same: float, alike: float,
             answer_words: int, least_words: int) -> DataFrame:
     held = [(r.item, r.text) for r in items.orderBy("item", "text").collect()]
     lists = [[w for w in (w.strip(_MARKS) for w in words) if w] for words in
@@ -147,17 +150,15 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine:
     vocabulary = {w: k for k, w in enumerate(sorted({w for words in lists for w in words}))}
     coded = [np.array([vocabulary[w] for w in words], "i4") for words in lists]
     counts, total = _document_counts(texts, vocabulary), max(1, texts.count())
-    in_items = np.bincount(np.concatenate([np.unique(c) for c in coded]), minlength=len(vocabulary)) / len(coded)
-    weights = np.maximum(1.0, np.log((total + 1) / (counts + 1)))
-    if len(coded) >= 20:  # words frequent both here and there tell nothing
-        weights[(counts > 0.1 * total) & (in_items > 0.05)] = 0
+    # No word weighs nothing: those of a passage that most documents hold are frequent too.
+    weights = np.maximum(0.1, np.log((total + 1) / (counts + 1)))
 
     # Long items are compared by passages of a window's length.
     parts = [(k, c[s:s + 2 * BLOCK]) for k, c in enumerate(coded) for s in range(0, max(1, len(c) - BLOCK), 2 * BLOCK)]
     words = sorted(vocabulary)
     spaces = [_space(texts.sparkSession, parts[s:s + rank], words, weights) for s in range(0, len(parts), rank)]
     energy = weights ** 2
-    least = 0.5 * min(energy[c].sum() for _, c in parts)
+    least = reach * min(energy[c].sum() / np.bincount(c).max() for _, c in parts)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +187,7 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine:
         wanted = np.zeros(len(text) + 1, bool)
         wanted[heavy] = True
         wanted[heavy[follows[heavy]] + 1] = True
-        hits = np.flatnonzero(wanted[place] & (codes >= 0) & (weights[codes] > 0))
+        hits = np.flatnonzero(wanted[place] & (codes >= 0))
         best: dict[tuple[int, int], float] = {}
         for row, latent, targets, norms, owner in spaces:
             own = hits[row[codes[hits]] >= 0]
@@ -199,8 +200,7 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, cosine:
                 windows = heavy[start:start + COMPARED]
                 near = sums[windows] + np.where(follows[windows, None], sums[windows + 1], 0)
                 dots = near @ targets.T / norms
-                size = np.sqrt(mass[windows] + np.where(follows[windows], mass[windows + 1], 0))[:, None]
-                rows, columns = np.nonzero((dots >= cosine * size) & (dots >= 0.4 * norms))
+                rows, columns = np.nonzero(dots >= reach * norms)
                 for block, column in zip(windows[rows].tolist(), columns.tolist()):
                     k, item = int(text[block]), int(owner[column])
                     target = coded[item]

@@ -119,6 +119,16 @@ def test_leaks_of_large_benchmarks(spark, n):
     assert got == {(k, k) for k in range(n)}
 
 
+def test_leaks_that_a_third_of_the_documents_hold(spark):
+    items, around = _passages(9, 200), _passages(10, 300)
+    # Rarer words of the benchmark stand on both sides.
+    rare = random.Random(11).choices(sorted({w for item in items[1:] for w in item} - set(items[0])), k=18000)
+    rows = [rare[60 * k:60 * k + 30] + items[0] + rare[60 * k + 30:60 * k + 60] if k % 3 == 0 else around[k] for k in range(300)]
+    docs = spark.createDataFrame([(k, " ".join(r)) for k, r in enumerate(rows)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, bench).collect()} == {(k, 0) for k in range(0, 300, 3)}
+
+
 def _held_out(n: int, part: int):
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(n)) == part
 
