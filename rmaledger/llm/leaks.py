@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +30,20 @@ from .words import word_lists
 BLOCK = 32
 # Rows that a task holds at once: of words' latent vectors, and of windows compared with the passages.
 GATHERED, COMPARED = 1 << 14, 1 << 11
+# The most frequent words are counted by place, which is cheaper than adding up their vectors.
+COUNTED = 128
 _MARKS = ".,;:!?\"'()[]"
 
 
 def _coded(texts: pa.Array, vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary's number of each word, -1 for others, and each text's offsets."""
+    """The vocabulary's number of each word, -1 for others, and each text's offsets; lone marks are no words."""
     words, offsets = word_lists(texts)
     coded = words.dictionary_encode()
-    numbers = np.array([vocabulary.get(w.strip(_MARKS), -1) for w in coded.dictionary.to_pylist()] or [-1], "i4")
-    return numbers[coded.indices.to_numpy()], offsets
+    bare = pc.ascii_trim(coded.dictionary, _MARKS)
+    numbers = pc.fill_null(pc.index_in(bare, pa.array(list(vocabulary), pa.string())), -1)  # the vocabulary is in order of its numbers
+    codes = np.where(pc.equal(bare, "").to_numpy(zero_copy_only=False), -2, numbers.to_numpy())[coded.indices.to_numpy()]
+    real = codes != -2
+    return codes[real], np.concatenate([[0], np.cumsum(real)])[offsets]
 
 
 def _document_counts(texts: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
@@ -95,7 +101,7 @@ def common_length(left: np.ndarray, right: np.ndarray) -> int:
 
 
 def _holds(words: np.ndarray, part: np.ndarray) -> bool:
-    return any((words[k:k + len(part)] == part).all() for k in np.flatnonzero(words[:len(words) - len(part) + 1] == part[0]))
+    return any((words[k:k + len(part)] == part).all() for k in np.flatnonzero(words[:max(0, len(words) - len(part) + 1)] == part[0]))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,8 +114,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     word by word.  A verbatim passage lies within two windows, so one of them
     reaches half.  A share of `same` words counts; one of `alike` counts if the item's last
     `answer_words` words, its answer, stand there too.  Items of fewer than
-    `least_words` words are too common to tell and match nothing, as do null
-    and empty texts.  Passages share a space of at most `rank` dimensions
+    `least_words` words count only where all of them stand in a row.  Null and
+    empty texts match nothing.  Passages share a space of at most `rank` dimensions
     with as many others at most.  Each pass over the documents searches about
     `block_items` items, so what tasks are sent stays bounded.
     """
@@ -143,12 +149,13 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, reach: f
     held = [(r.item, r.text) for r in items.orderBy("item", "text").collect()]
     lists = [[w for w in (w.strip(_MARKS) for w in words) if w] for words in
              (word_lists(pa.array([t], pa.string()))[0].to_pylist() for _, t in held)]
-    names = [item for (item, _), words in zip(held, lists) if len(words) >= least_words]
-    lists = [words for words in lists if len(words) >= least_words]
+    names = [item for (item, _), words in zip(held, lists) if words]
+    lists = [words for words in lists if words]
     if not lists:
         return texts.where("false").select(F.from_json(F.lit("{}"), schema).alias("none")).select("none.*")
     vocabulary = {w: k for k, w in enumerate(sorted({w for words in lists for w in words}))}
     coded = [np.array([vocabulary[w] for w in words], "i4") for words in lists]
+    short = np.array([len(c) < least_words for c in coded])
     counts, total = _document_counts(texts, vocabulary), max(1, texts.count())
     # No word weighs nothing: those of a passage that most documents hold are frequent too.
     weights = np.maximum(0.1, np.log((total + 1) / (counts + 1)))
@@ -157,6 +164,9 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, reach: f
     parts = [(k, c[s:s + 2 * BLOCK]) for k, c in enumerate(coded) for s in range(0, max(1, len(c) - BLOCK), 2 * BLOCK)]
     words = sorted(vocabulary)
     spaces = [_space(texts.sparkSession, parts[s:s + rank], words, weights) for s in range(0, len(parts), rank)]
+    common = np.argsort(-counts)[:COUNTED]
+    slot = np.full(len(vocabulary), -1, "i4")
+    slot[common] = np.arange(len(common))
     energy = weights ** 2
     least = reach * min(energy[c].sum() / np.bincount(c).max() for _, c in parts)
 
@@ -187,11 +197,15 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, reach: f
         wanted = np.zeros(len(text) + 1, bool)
         wanted[heavy] = True
         wanted[heavy[follows[heavy]] + 1] = True
-        hits = np.flatnonzero(wanted[place] & (codes >= 0))
+        near_words = np.flatnonzero(wanted[place] & (codes >= 0))
+        slots = slot[codes[near_words]]
+        counted = place[near_words[slots >= 0]] * len(common) + slots[slots >= 0]
+        tally = np.bincount(counted, minlength=(len(text) + 1) * len(common)).astype("f4").reshape(-1, len(common))
+        hits = near_words[slots < 0]
         best: dict[tuple[int, int], float] = {}
         for row, latent, targets, norms, owner in spaces:
             own = hits[row[codes[hits]] >= 0]
-            sums = np.zeros((len(text) + 1, latent.shape[1]), "f4")
+            sums = tally @ np.where(row[common, None] >= 0, latent[row[common]], 0)
             for start in range(0, len(own), GATHERED):
                 some = own[start:start + GATHERED]
                 starts = np.flatnonzero(np.diff(place[some], prepend=-1))
@@ -200,12 +214,17 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, reach: f
                 windows = heavy[start:start + COMPARED]
                 near = sums[windows] + np.where(follows[windows, None], sums[windows + 1], 0)
                 dots = near @ targets.T / norms
-                rows, columns = np.nonzero(dots >= reach * norms)
+                # A short item lies within one window.
+                rows, columns = np.nonzero(dots >= np.where(short[owner], 0.99, reach) * norms)
                 for block, column in zip(windows[rows].tolist(), columns.tolist()):
                     k, item = int(text[block]), int(owner[column])
                     target = coded[item]
                     middle = offsets[k] + (block - first[k]) * BLOCK
                     region = codes[max(offsets[k], middle - len(target)):min(offsets[k + 1], middle + 2 * BLOCK + len(target))]
+                    if short[item]:
+                        if _holds(region, target):
+                            best[k, item] = 1.0
+                        continue
                     share = common_length(target, region) / len(target)
                     if share >= same or share >= alike and _holds(region, target[-answer_words:]):
                         best[k, item] = max(share, best.get((k, item), 0.0))

@@ -129,6 +129,14 @@ def test_leaks_that_a_third_of_the_documents_hold(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, bench).collect()} == {(k, 0) for k in range(0, 300, 3)}
 
 
+def test_short_leaks_only_in_a_row(spark):
+    item, other = _words(12, 5), _words(13, 90)
+    rows = [other[:61] + item + other[61:], other[:30] + item[:3] + ["new"] + item[3:] + other, item[:2] + ["(", "..."] + item[2:], item[::-1], item[:1] * 4, item]
+    docs = spark.createDataFrame([(k, " ".join(r)) for k, r in enumerate(rows)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(_words(14, 40))), (3, "?!")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.share) for r in leaks.find_leaks(docs, bench).collect()} == {(0, 1, 1.0), (2, 1, 1.0), (5, 1, 1.0)}
+
+
 def _held_out(n: int, part: int):
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(n)) == part
 
