@@ -11,10 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# E-mail addresses, access keys, long hexadecimal secrets, and runs of at least seven digits with common separators.
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"
+_DATE = r"(?:[12]\d{3}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:\.\d\d\.|/\d\d/)[12]\d{3})(?!(?!T\d)\w)"
+_TIME = r"\d{1,2}:\d\d(?::\d\d)?(?:[.,]\d+)?(?![\w:])"
+# Groups of four, perhaps with one more number beside them, groups of 4, 6 and 4 or 5, or no groups.
+_CARD = (r"(?:(?:\d{4}[ .:/-]){3}\d{4}(?:[ .:/-]\d{3,4}(?![ .:/-]?\d))?"
+         r"|\d{4}[ .:/-]\d{6}[ .:/-]\d{4,5}|\d{13,19})(?!\w)")
+_PHONE = r"(?:(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4})(?!\w)"
+_PERSON = r"(?:\d{3}-\d\d-|\d{3} \d\d )\d{4}(?!\w)"
+# Values with a format of their own; a run of digits ends before them.
+_OWN = rf"(?<![\w.])(?:{_ADDRESS}|{_DATE}|{_TIME}|{_CARD}|{_PHONE}|{_PERSON})"
+_NEXT = rf"(?:[ .-](?!{_OWN}))?\d"
+
+# E-mail addresses, access keys, long hexadecimal secrets, phone numbers with a country code, values with a format of
+# their own, and other runs of digits with common separators.
 PATTERN = (r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
            r"|\bAKIA[0-9A-Z]{16}\b|\b(?=[a-f]*[0-9])[0-9a-f]{32,}+\b"
-           r"|(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d++(?:[ .:/-]\d++)*+(?!\w)")
+           rf"|(?<![\w.])\+\d{{1,3}}[ .-]?(?:{_PHONE}|\d(?:[ .-]\d\d){{4}}(?!\w)|\(\d{{1,4}}\)(?:{_NEXT}){{5,8}}(?!\w)|(?:{_NEXT}){{6,12}}(?!\w))"
+           rf"|{_OWN}"
+           rf"|(?<![\w.])(?:\(\d{{2,4}}\)[ .-]?)?\d++(?!\w)(?:[ .:/-](?!{_OWN})\d++(?!\w))*+")
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -82,17 +98,26 @@ def pseudonym(value: Column, key: str) -> Column:
     address = permute(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key)
     octets = F.concat_ws(".", *(x.cast("string") for half in ("left", "right") for x in (F.floor(address[half] / 256), address[half] % 256)))
     date_like = value.rlike(r"^(?:[12]\d{3}([-/])\d\d\1\d\d|\d\d([./])\d\d\2[12]\d{3})$")
-    octet = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+    beside = value.rlike(r"^(?:\d{4}[ .:/-]){4}\d{3,4}$")
+    first, last = digits.substr(1, 16), digits.substr(5, 16)
+
+    def valid(card: Column) -> Column:
+        return F.pmod(luhn_sum(card), F.lit(10)) == 0
+
     return (F.when(value.contains("@"), F.concat(F.substring(letters, F.lit(1), F.least(F.length(name), F.lit(24))), F.lit("@"),
                                                  F.substring_index(value, "@", -1)))
             .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))))
             .when(value.rlike("^(?=.*[a-f])[0-9a-f]{32,}$") | (value.rlike("^[0-9]{32,}$")), F.substring(
                 F.repeat(_digest(key, value), F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value)))
-            .when(value.rlike(rf"^{octet}(?:\.{octet}){{3}}$"), octets)
+            .when(value.rlike(f"^{_ADDRESS}$"), octets)
             .when(date_like, F.when(count.between(0, 146096), F.when(value.rlike("^[0-9]{4}-"), F.date_format(new_day, "yyyy-MM-dd"))
                   .when(value.rlike("^[0-9]{4}/"), F.date_format(new_day, "yyyy/MM/dd"))
                   .when(value.contains("."), F.date_format(new_day, "dd.MM.yyyy")).otherwise(F.date_format(new_day, "dd/MM/yyyy"))).otherwise(value))
-            .when(length.between(13, 19) & (F.pmod(luhn_sum(digits), F.lit(10)) == 0), _laid_out(_card(digits, key), value))
+            .when(value.rlike(f"^{_TIME}$"), value)
+            .when(length.between(13, 19) & valid(digits), _laid_out(_card(digits, key), value))
+            # A card of 16 digits before or after a shorter number.
+            .when(beside & valid(first), F.concat(_laid_out(_card(first, key), value.substr(1, 19)), value.substr(F.lit(20), F.length(value))))
+            .when(beside & valid(last), F.concat(value.substr(1, 5), _laid_out(_card(last, key), value.substr(F.lit(6), F.length(value)))))
             .when(length.between(9, 15) & value.rlike(r"^[+(]|\d[ ().-]+\d"),
                   # The last ten digits are the subscriber's; a country code stays.
                   _laid_out(F.concat(F.substring(digits, F.lit(1), F.greatest(length - 10, F.lit(0))),

@@ -93,6 +93,22 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert moved.distinct().count() == 1000
 
 
+def test_pseudonyms_of_values_side_by_side(spark):
+    # Made-up values: each is replaced as if it stood alone, and what stands beside it stays.
+    card, spaced, phone, address, day = "4111111111111111", "4111 1111 1111 1111", "+1 (826) 555-4081", "192.168.100.200", "2001-02-28"
+    alone = [card, spaced, phone, address, day, "555-123-4567", "+49 30 1234567", "123-45-6789"]
+    rows = [(card, " ", card), (spaced, " ", spaced), ("2353820953013748 ", card), (phone, " ", address), (phone, " ", phone), (address, ":8080"),
+            (address, "/24 ", card), (card, " 2nd"), (spaced, " 2nd"), (phone, " 2nd"), (spaced, " 123"), ("1234 ", spaced), (day, " 10:15:00"), (day, "T10:15:00.123456"),
+            ("10:15 ", day), (day, "-", day), ("12 ", spaced), ("555-123-4567", " ", "555-123-4567"), (day, " ", phone),
+            ("+49 30 1234567", " 12345"), ("123-45-6789", " ", card), (address, " ", address), (card, "/", day), ("7 ", address)]
+    texts = alone + ["".join(r) for r in rows]
+    got = [r.text for r in pseudonyms.pseudonymise(
+        spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1), "key").orderBy("id").collect()]
+    new = dict(zip(alone, got))
+    assert all(a != b for a, b in new.items())
+    assert got[len(alone):] == ["".join(new.get(part, part) for part in r) for r in rows]
+
+
 def test_leaks_verbatim_paraphrased_and_clean(spark):
     item, other = _words(5, 40), _words(6, 400)
     loose = [w if k % 4 or k > 33 else "new" for k, w in enumerate(item)]
