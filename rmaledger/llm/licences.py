@@ -37,7 +37,8 @@ MORE_NOTICES = {
 # Labels of licences that allow use in closed products.
 PERMISSIVE = frozenset(["mit", "apache", "bsd", "isc", "unlicense", "cc0", "zlib", "0bsd"])
 TAG = "spdx license identifier"
-_TAG = re.compile(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]{1,1000})")
+# An expression ends with its line, or before the next tag.
+_TAG = re.compile(r"(?i)spdx-license-identifier:[ \t]*((?:(?!spdx-license-identifier:)[^\r\n])+)")
 _PARTS = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _STRENGTH = {"or": 1, "and": 2, "with": 3}
 
@@ -51,7 +52,8 @@ def postfix(expression: str) -> list[str]:
     Reading stops at the first word that can't continue the expression, such
     as the end of a comment."""
     out, held, operand, depth = [], [], False, 0
-    for part in _PARTS.findall(expression):
+    for found in _PARTS.finditer(expression):
+        part = found[0]
         word = part.lower()
         if word in _STRENGTH:
             if not operand:

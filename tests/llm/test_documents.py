@@ -80,6 +80,13 @@ def test_licence_places_and_expressions(spark):
     assert licences.evaluate("(MIT") == (frozenset(), False)
 
 
+def test_long_licence_expressions():
+    long = "SPDX-License-Identifier: (" + "MIT OR " * 200 + "ISC) AND Zlib"
+    notices = ((licences.TAG, licences.TAG, False),)
+    assert licences.scan(long, notices)[5] == "isc,mit,zlib"
+    assert licences.scan(f"{long} */ SPDX-License-Identifier: BSD-3-Clause", notices)[5] == "bsd,isc,mit,zlib"
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made-up numbers.
     values = ["4111 1111 1111 1111", "4111111111111111", "4111111111111112", "2001-02-28", "2001-02-30", "10.0.0.1", "v 2.0", None]
