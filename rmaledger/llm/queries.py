@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .copies import exact_copies
+from .frames import fill_in_middle, output_digest, restored_digest
 from .language import label_languages, train_languages
 from .leaks import find_leaks
 from .licences import licence_column
+from .packing import ids_crc32, pack_sequences
 from .pseudonyms import pseudonymise
 from .quality import score_quality, train_quality
 from .similar import similar_groups
@@ -103,3 +105,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of its words found."""
     return find_leaks(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str, size: int = 2048, end: int = 1) -> DataFrame:
+    """Where each piece of each tokenised document lies in the packed sequences."""
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), rank_file()).drop("text")
+    pieces = pack_sequences(encoded.withColumn("doc_tokens", F.size("tokens").cast("long") + 1), size=size, end=end)
+    return pieces.select("doc_id", "piece.start", "piece.length", ids_crc32(F.col("piece.tokens")).alias("ids_crc32"),
+                         "doc_tokens", "piece.sequence_id", "piece.offset")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's form for filling in the middle, and digests of the new text and of the text restored from it."""
+    docs = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.col("fim.units").alias("n"), "fim.form", F.col("fim.prefix_units").alias("prefix_chars"),
+                       F.col("fim.middle_units").alias("middle_chars"), output_digest(F.col("fim")).alias("output_sha256"),
+                       restored_digest(F.col("fim")).alias("restored_sha256"))
