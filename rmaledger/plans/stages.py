@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import new_run_id, work_path
+from ..session import bound_python_batches, new_run_id, work_path
+
+# Parquet gathers a row group in memory before it writes it; each running task holds one.
+ROW_GROUP_BYTES = 32 << 20
 
 
 def write_stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -14,6 +17,7 @@ def write_stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     executor recomputes from them), gives the optimizer real sizes, and lets
     several consumers share one computation while keeping column pruning.
     """
+    bound_python_batches(spark)
     path = work_path(spark, "stages", f"{name}-{new_run_id()}")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.parquet(path)

@@ -8,6 +8,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark's own bound, and the one that keeps Python workers small when rows hold whole texts.
+SPARK_BATCH, SMALL_BATCH = 64 << 20, 4 << 20
+
 # Settings the jobs rely on: adaptive execution (runtime join choice,
 # partition coalescing and skew-join splitting) and ANSI arithmetic.
 RECOMMENDED_CONF = {
@@ -56,5 +60,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
+def bound_python_batches(spark: SparkSession) -> None:
+    """Send Python workers at most 4 MB at a time, unless the session sets a bound of its own."""
+    if spark.conf.get(BATCH_BYTES).rstrip("b") == str(SPARK_BATCH):
+        spark.conf.set(BATCH_BYTES, str(SMALL_BATCH))
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
