@@ -1,4 +1,4 @@
-"""Tokenised documents packed into sequences of a fixed length, almost without padding.
+"""Documents encoded and packed into sequences of a fixed length, almost without padding.
 
 Documents are dealt into random groups that are packed apart.  Within a group,
 long documents first give up their full sequences.  What remains is placed
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans.stages import write_stage
+from .tokens import encode_each
 
-_PIECE = "start long, length long, sequence_id long, offset long, tokens array<int>"
+_PIECE = "start long, length long, sequence_id long, offset long, tokens array<int>, total long"
 
 
 class RoomTree:
@@ -101,43 +102,52 @@ def layout(lengths: np.ndarray, size: int) -> list[list[tuple[int, int, int]]]:
     return sequences
 
 
-def pack_sequences(docs: DataFrame, tokens_col: str = "tokens", size: int = 2048, end: int | None = None,
+def _encoded(text: Column, ranks: bytes, end: int | None) -> Column:
+    """The ids of each text as 32-bit numbers, `end` after them; one value that Spark need not take apart."""
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        last = [] if end is None else [end]
+        return pa.array([np.array(ids + last, "i4").tobytes() for ids in encode_each(texts, ranks)], pa.binary())
+    return encode(text)
+
+
+def pack_documents(docs: DataFrame, ranks: bytes, text_col: str = "text", size: int = 2048, end: int | None = None,
                    group_tokens: int = 1 << 21) -> DataFrame:
-    """One row per piece: the columns of `docs` but the tokens, and a struct column `piece`.
+    """One row per piece: the columns of `docs` but the text, and the struct column `piece`.
 
     piece has start (the document's tokens before it), length, sequence_id,
-    offset (its place in the sequence, without gaps from 0) and its tokens.
-    `end` is appended to every document.  Documents are packed in random groups
-    of about `group_tokens` tokens.  Null tokens count as none; a document without
-    tokens and `end` has no piece.  Every row counts as a document of its own,
-    repeated ones too.  A column named `piece` is replaced.
+    offset (its place in the sequence, without gaps from 0), its tokens and the
+    document's number of tokens (total).  Texts are encoded by the ranks without
+    special tokens, and `end` is appended to every document.  Documents are packed
+    in random groups of about `group_tokens` tokens.  Null texts count as empty; an
+    empty document without `end` has no piece.  Every row counts as a document of
+    its own, repeated ones too.  A column named `piece` is replaced.
     """
-    tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<int>"))
-    if end is not None:
-        tokens = F.concat(tokens, F.array(F.lit(end)))
-    docs = docs.drop("piece")
-    kept = [c for c in docs.columns if c != tokens_col]
+    docs = docs.drop(*({"piece"} - {text_col}))
+    kept = [c for c in docs.columns if c != text_col]
     # Stored, so that the row numbers that deal out the groups are the same in every retry.
     rows = write_stage(docs.sparkSession, docs.select(
         F.struct(F.monotonically_increasing_id().alias("number"), *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(kept)]).alias("row"),
-        tokens.alias("tokens")), "packing_tokens")
-    total = rows.agg(F.sum(F.size("tokens"))).first()[0] or 0
+        _encoded(F.col(text_col), ranks, end).alias("tokens")).withColumn("bytes", F.length("tokens")), "packing_tokens")
+    total = (rows.agg(F.sum("bytes")).first()[0] or 0) // 4
     groups = max(1, -(-total // group_tokens))
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.take(pc.sort_indices(pc.struct_field(group["row"], "number"))).combine_chunks()
-        lists = group["tokens"].chunk(0)
-        ends = np.asarray(lists.offsets).astype("i8")
-        pieces = np.array([(item, start, length, (key[0].as_py() << 32) + k) for k, sequence in enumerate(layout(np.diff(ends), size))
+        held = group["tokens"].chunk(0)
+        ends = np.frombuffer(held.buffers()[1], "i4")[held.offset:held.offset + len(held) + 1].astype("i8") // 4
+        totals = np.diff(ends)
+        pieces = np.array([(item, start, length, (key[0].as_py() << 32) + k) for k, sequence in enumerate(layout(totals, size))
                            for item, start, length in sequence], "i8").reshape(-1, 4)
         item, start, length, sequence = pieces.T
         before = np.cumsum(length) - length
         first = np.maximum.accumulate(np.where(np.diff(sequence, prepend=-1) != 0, before, 0))
         places = np.repeat(ends[item] + start - before, length) + np.arange(length.sum())
-        cut = pa.ListArray.from_arrays(pa.array(np.append(before, length.sum()), pa.int32()), lists.values.take(pa.array(places)))
+        ids = np.frombuffer(held.buffers()[2] or b"", "i4")[places]
+        cut = pa.ListArray.from_arrays(pa.array(np.append(before, length.sum()), pa.int32()), pa.array(ids))
         piece = pa.StructArray.from_arrays(
-            [pa.array(start), pa.array(length), pa.array(sequence), pa.array(before - first), cut],
-            ["start", "length", "sequence_id", "offset", "tokens"])
+            [pa.array(start), pa.array(length), pa.array(sequence), pa.array(before - first), cut, pa.array(totals[item])],
+            ["start", "length", "sequence_id", "offset", "tokens", "total"])
         return pa.table({"row": group["row"].take(pa.array(item)), "piece": piece})
 
     schema = T.StructType([rows.schema["row"], T.StructField("piece", T.StructType.fromDDL(_PIECE))])

@@ -17,7 +17,7 @@ from .frames import fill_in_middle, output_digest, restored_digest
 from .language import label_languages, train_languages
 from .leaks import find_leaks
 from .licences import licence_column
-from .packing import ids_crc32, pack_sequences
+from .packing import ids_crc32, pack_documents
 from .pseudonyms import pseudonymise
 from .quality import score_quality, train_quality
 from .similar import similar_groups
@@ -109,10 +109,9 @@ def leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str, size: int = 2048, end: int = 1) -> DataFrame:
     """Where each piece of each tokenised document lies in the packed sequences."""
-    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), rank_file()).drop("text")
-    pieces = pack_sequences(encoded.withColumn("doc_tokens", F.size("tokens").cast("long") + 1), size=size, end=end)
+    pieces = pack_documents(_table(spark, folder, "documents").select("doc_id", "text"), rank_file(), size=size, end=end)
     return pieces.select("doc_id", "piece.start", "piece.length", ids_crc32(F.col("piece.tokens")).alias("ids_crc32"),
-                         "doc_tokens", "piece.sequence_id", "piece.offset")
+                         F.col("piece.total").alias("doc_tokens"), "piece.sequence_id", "piece.offset")
 
 
 def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,12 @@ def _token_bytes(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), "u1"), np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
 
 
+def encode_each(texts: pa.Array, ranks: bytes) -> Iterator[list[int]]:
+    """The token ids of each text of a batch, null as empty."""
+    encoding = _encoding(ranks)
+    return (encoding.encode_ordinary(text.as_py() or "") for text in texts)
+
+
 def encode_column(text: Column, ranks: bytes) -> Column:
     """The token ids of each text, null as empty; `ranks` is the content of a rank file."""
     @F.arrow_udf("array<int>")

@@ -6,11 +6,14 @@ import hashlib
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rmaledger.llm.frames import Frames, fill_in_middle, output_digest, output_text, restored_digest, restored_text
 from rmaledger.llm.negatives import hard_negatives
-from rmaledger.llm.packing import first_fit_decreasing, ids_crc32, layout, pack_sequences
+from rmaledger.llm.packing import first_fit_decreasing, ids_crc32, layout, pack_documents
+from rmaledger.llm.queries import rank_file
+from rmaledger.llm.tokens import encode_each
 
 
 def test_first_fit_decreasing_equals_a_plain_scan():
@@ -38,9 +41,12 @@ def test_a_layout_holds_every_token_once_and_needs_no_padding(lengths):
 
 
 def test_packed_documents_can_be_read_back(spark):
-    docs = [(1, [7] * 10, "x"), (1, [7] * 10, "x"), (2, None, "y"), (None, list(range(100)), None), (3, [], "z")]
-    frame = spark.createDataFrame(docs, "doc_id long, tokens array<int>, piece string")
-    pieces = pack_sequences(frame, size=16, end=99, group_tokens=40).collect()
+    texts = ["a few words", None, "", "one long text, " * 40, "x"]
+    docs = [(1, texts[0], "x"), (1, texts[0], "x"), (2, None, "y"), (None, texts[3], None), (3, "", "z"), (4, texts[4], "z")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, piece string")
+    ranks = rank_file()
+    expected = dict(zip(texts, ([*ids, 99] for ids in encode_each(pa.array(texts, pa.string()), ranks))))
+    pieces = pack_documents(frame, ranks, size=16, end=99, group_tokens=40).collect()
     sequences: dict[int, list] = {}
     for row in pieces:
         assert len(row.piece.tokens) == row.piece.length
@@ -49,11 +55,12 @@ def test_packed_documents_can_be_read_back(spark):
         parts.sort(key=lambda p: p.offset)
         assert [p.offset for p in parts] == [sum(q.length for q in parts[:k]) for k in range(len(parts))]
         assert sum(p.length for p in parts) in (1, 2, 4, 8, 16)
-    long = sorted((r.piece.start, r.piece.tokens) for r in pieces if r.doc_id is None)
-    assert [t for _, tokens in long for t in tokens] == [*range(100), 99]
-    assert sum(r.piece.length for r in pieces if r.doc_id == 1) == 22
-    assert [r.piece.tokens for r in pieces if r.doc_id == 3] == [[99]]
-    empty = pack_sequences(frame.limit(0), size=16)
+    for doc_id, text in ((2, None), (None, texts[3]), (3, ""), (4, "x")):
+        own = sorted((r.piece.start, r.piece.tokens) for r in pieces if r.doc_id == doc_id)
+        assert [t for _, tokens in own for t in tokens] == expected[text]
+        assert all(r.piece.total == len(expected[text]) for r in pieces if r.doc_id == doc_id)
+    assert sum(r.piece.length for r in pieces if r.doc_id == 1) == 2 * len(expected[texts[0]])
+    empty = pack_documents(frame.limit(0), ranks, size=16)
     assert empty.columns == ["doc_id", "piece"] and empty.count() == 0
 
 
