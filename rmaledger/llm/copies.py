@@ -119,7 +119,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         rows = records.select(F.col("id").alias(id_col), F.col("digest").alias("text_sha256"))
     else:
         rows = docs.drop(*added).withColumn("text_sha256", F.sha2(content, 256))
-    return (rows.join(groups, rows["text_sha256"] == groups["digest"], "left")
-            .withColumn("keep_id", F.when(F.col("digest").isNull(), F.col(id_col)).otherwise(F.col("keep_id")))
-            .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
-            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id"))).drop("digest"))
+    groups = groups.withColumnRenamed("digest", "text_sha256")
+    return (rows.join(groups, "text_sha256", "left").select(
+                *(rows[c] for c in rows.columns),
+                F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id")).alias("keep_id"),
+                F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"))
+            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id"))))

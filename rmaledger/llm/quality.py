@@ -98,14 +98,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "quality", sample: int = 4000, longest: int = 1 << 17, rounds: int = 150) -> LineField:
     """Fit the field on about `sample` labelled documents of at most `longest` characters.
 
-    Rows of `labels` with a null id or label are left out."""
+    Rows of `labels` with a null id or label are left out.  Without any labelled
+    document every text scores 0.5."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     rate = min(1.0, sample / max(1, known.count()))
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(rate * (1 << 20)) + 1
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(chosen & (F.length("text") <= longest))
             .join(known.where(chosen), "id").orderBy("id").select("text", "label").toArrow().combine_chunks())
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        return LineField(np.zeros(line_features(pa.array([""]))[0].shape[1]), np.zeros((2, 2)), 1.0, 0.0)
     features, offsets, length = line_features(rows["text"].combine_chunks())
     labels_of = rows["label"].to_numpy().astype(float)
     sizes = np.diff(offsets)

@@ -242,5 +242,5 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     labels = sizes.join(found, sizes["id"] == found["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     kept = docs.drop("n_shingles", "component_id")
-    return kept.join(labels, kept[id_col].eqNullSafe(labels["id"]), "left").drop("id") if id_col != "id" else \
-        kept.join(labels.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    found = kept.join(labels, kept[id_col].eqNullSafe(labels["id"]), "left")
+    return found.select(*(kept[c] for c in kept.columns), "n_shingles", "component_id")

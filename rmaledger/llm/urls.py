@@ -86,8 +86,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", html_co
     parts = pages.drop(*(c for c in added if c not in (url_col, html_col))).withColumn(
         "host", host_of(F.col(url_col))).withColumn("path", path_of(F.col(url_col)))
     fitting = write_stage(spark, host_rules(parts.select("host").distinct(), rules), "host_rules")
-    ruled = parts.join(fitting, "host", "left").withColumn("_rule", F.try_element_at(
-        F.filter("rules", lambda r: F.col("path").startswith(r["path"])), F.lit(1))).drop("rules")
+    ruled = parts.join(fitting, "host", "left").select(*(parts[c] for c in parts.columns), F.try_element_at(
+        F.filter(fitting["rules"], lambda r: parts["path"].startswith(r["path"])), F.lit(1)).alias("_rule"))
     shares = ruled.where("host != ''").groupBy("host").agg(
         F.count("*").alias("pages"), F.count_if(F.col("_rule.verdict") == "allow").alias("trust"),
         F.count_if(F.col("_rule.verdict") == "block").alias("distrust"))
