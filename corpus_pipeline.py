@@ -18,34 +18,46 @@ from rmaledger.llm.tokens import encode_texts
 from rmaledger.plans.stages import write_stage
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents' texts under a key of id and text, as ids may repeat."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't among `dropped`."""
-    return docs.join(write_stage(docs.sparkSession, dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose key isn't among `dropped`."""
+    keys = write_stage(docs.sparkSession, dropped.select("key").distinct(), "dropped")
+    return docs.join(keys, F.xxhash64(docs["doc_id"], docs["text"]) == keys["key"], "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; null and empty texts are judged as one empty line.
+
+    Without labels all documents stay.  Repeated rows are judged alike."""
     field = train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score_quality(docs, field).where(F.col("quality_score") >= GOOD_ENOUGH).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    return _without(docs, exact_copies(docs.select("doc_id", "text")).where(~F.col("kept")))
+    """One document of each text, that with the smallest id; null and empty texts are equal.
+
+    Of rows that repeat id and text one stays; rows that share only their id are different documents."""
+    kept = exact_copies(docs).where("kept")
+    repeated = kept.where("group_size > 1").dropDuplicates(["text_sha256"])
+    return kept.where("group_size = 1").union(repeated).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _without(docs, similar_groups(docs.select("doc_id", "text")).where("doc_id != component_id"))
+    """One document of each group of near copies; null and empty texts have none."""
+    return _without(docs, similar_groups(_keyed(docs), "key").where("key != component_id"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without benchmark items."""
-    return _without(docs, find_leaks(docs.select("doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet")))
+    """Documents without benchmark items; null and empty texts hold none."""
+    return _without(docs, find_leaks(_keyed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"), "key"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token ids."""
+    """The documents' token ids, none for null and empty texts."""
     return encode_texts(docs, rank_file()).drop("text")
 
 
