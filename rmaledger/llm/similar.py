@@ -194,9 +194,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one = sized.groupBy("digest").agg(F.min(F.struct("id", "n", "prefix", "counts", "excess")).alias("p")).select("p.*")
     copies = (sized.select("id", "digest").join(sized.groupBy("digest").agg(F.min("id").alias("first")), "digest")
               .select("id", "first"))
-    filed = one.select("id", F.explode("prefix").alias("shingle"))
+    filed = one.select("id", "n", F.explode("prefix").alias("shingle"))
     pivots = filed.groupBy("shingle").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    buckets = write_stage(spark, filed.join(pivots, "shingle").select("shingle", "size", "pivot", "id"), "similar_buckets")
+    buckets = write_stage(spark, filed.join(pivots, "shingle").select("shingle", "size", "pivot", "id", "n"), "similar_buckets")
     vectors = sized.groupBy("digest").agg(F.min(F.struct("id", "n", "counts", "excess", "brief", "brief_excess")).alias("p")).select("p.*")
     vectors = write_stage(spark, vectors.join(buckets.select("id").distinct(), "id", "left_semi"), "similar_vectors")
 
@@ -217,13 +217,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     joined = component_labels(links, "a", "b").select(F.col("node").alias("id"), "component")
     state = write_stage(spark, buckets.join(joined, "id", "left").select(
-        "shingle", "size", "id", F.coalesce("component", "id").alias("own")), "similar_state")
+        "shingle", "size", "id", "n", F.coalesce("component", "id").alias("own")), "similar_state")
     few, many = state.where(F.col("size") <= LEAF), state.where(F.col("size") > LEAF)
-    pairs = (few.join(few.select("shingle", F.col("id").alias("id_2"), F.col("own").alias("own_2")), "shingle")
-             .where("id < id_2 and own != own_2").select("id", "id_2"))
+    # Sets whose sizes are too far apart can't link, whatever they share.
+    pairs = (few.join(few.select("shingle", F.col("id").alias("id_2"), F.col("n").alias("n_2"), F.col("own").alias("own_2")), "shingle")
+             .where("id < id_2 and own != own_2").where(F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent)
+             .select("id", "id_2"))
     mixed = many.groupBy("shingle").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x < y").select("shingle")
     by_size = Window.partitionBy("shingle").orderBy("n", "counts", "id")
-    leaves = (many.join(mixed, "shingle").join(vectors, "id")
+    leaves = (many.drop("n").join(mixed, "shingle").join(vectors, "id")
               .withColumn("leaf", F.floor((F.row_number().over(by_size) - 1) / LEAF))
               .groupBy("shingle", "leaf").agg(F.min("n").alias("low"), F.max("n").alias("high"),
                                               F.collect_list(F.struct("id", "n", "own", "counts", "excess")).alias("points")))
