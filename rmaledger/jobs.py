@@ -24,6 +24,7 @@ from .plans.stages import write_stage
 from .session import checkpoint_root, new_run_id, work_path
 from .sources import load_tables, table_path
 from .sources import staging as _staging
+from .streaming.ledger_changes import FEEDS
 from . import streaming as _streaming
 
 
@@ -317,6 +318,13 @@ def streaming_ledger_refresh(spark: SparkSession, location: str) -> DataFrame:
                                          table_path(location, "return_line"), root)
 
 
+def ledger_refresh_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Per arriving batch, the postings whose ledger rows changed; running it again applies what is new."""
+    root = work_path(spark, "streams", "ledger_changes", _run_key(location))
+    return _streaming.run_ledger_changes(spark, _t(spark, location),
+                                         {name: table_path(location, name) for name in FEEDS}, root)
+
+
 # --- credit reports --------------------------------------------------------------------
 
 def credit_by_reason_month(spark: SparkSession, location: str) -> DataFrame:
@@ -337,4 +345,4 @@ def approx_customers_by_month(spark: SparkSession, location: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "hashlib", "os", "DataFrame", "SparkSession", "checkpoint_root",
-    "new_run_id", "work_path", "load_tables", "write_stage", "table_path"}]
+    "new_run_id", "work_path", "load_tables", "write_stage", "table_path", "FEEDS"}]

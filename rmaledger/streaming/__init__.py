@@ -6,6 +6,7 @@ that readers query with plain `spark.read`; a job stopped at any point and
 started again with the same checkpoint neither loses nor repeats rows.
 """
 
+from .ledger_changes import run_ledger_changes
 from .ledger_refresh import run_ledger_refresh
 from .postings import (
     daily_posting_totals, inventory_link_rows, posting_stream, run_daily_posting_totals,
@@ -14,5 +15,6 @@ from .postings import (
 
 __all__ = [
     "daily_posting_totals", "inventory_link_rows", "posting_stream", "run_daily_posting_totals",
-    "run_inventory_links", "run_ledger_refresh", "run_posting_stage", "staged_posting_rows",
+    "run_inventory_links", "run_ledger_changes", "run_ledger_refresh", "run_posting_stage",
+    "staged_posting_rows",
 ]

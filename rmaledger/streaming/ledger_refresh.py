@@ -39,6 +39,8 @@ from .postings import DEFAULT_MAX_FILES, _is_dir, stream_path
 
 PERIOD = "period"
 POSTING_KEY = ["subpost", "sequence"]
+MEMO = ["company", "branch", "memo_id"]
+RETURN_LINE = ["company", "branch", "return_id", "return_line_no"]
 
 
 def _feed(spark: SparkSession, source: str, name: str, max_files: int) -> DataFrame:
@@ -65,32 +67,28 @@ def _store(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def affected_postings(postings: DataFrame, batch_posts: DataFrame,
-                      batch_lines: DataFrame) -> DataFrame:
-    """Stored postings whose ledger rows may change with this batch."""
-    ar = F.col("source_n") == RECEIVABLES
-    inv = (F.col("source_n") == INVENTORY) & (normalise_code("document_type") == STOCK_RETURN)
-    tagged = postings.withColumn("source_n", normalise_code("source"))
-    b_posts = batch_posts.withColumn("source_n", normalise_code("source"))
-    memos = (b_posts.where(ar).select("company", F.col("entity").alias("branch"),
-                                      F.col("document_id").alias("memo_id"))
-             .unionByName(batch_lines.where(F.col("memo_id").isNotNull())
-                          .select("company", "branch", "memo_id"))
-             .distinct())
-    lines = (b_posts.where(inv).select(
+def affected_keys(postings: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The memos and the return lines that new postings and return lines name."""
+    source = normalise_code("source")
+    memos = (postings.where(source == RECEIVABLES).select(
+        "company", F.col("entity").alias("branch"), F.col("document_id").alias("memo_id"))
+        .unionByName(lines.where(F.col("memo_id").isNotNull()).select(*MEMO)))
+    stock = (source == INVENTORY) & (normalise_code("document_type") == STOCK_RETURN)
+    named = postings.where(stock).select(
         F.col("origin_company").alias("company"), F.col("origin_entity").alias("branch"),
         F.col("origin_document").alias("return_id"), F.col("origin_line").alias("return_line_no"))
-        .unionByName(batch_lines.select("company", "branch", "return_id", "return_line_no"))
-        .distinct())
-    by_memo = tagged.where(ar).join(
-        memos.withColumnRenamed("branch", "entity").withColumnRenamed("memo_id", "document_id"),
-        ["company", "entity", "document_id"], "left_semi")
-    by_line = tagged.where(inv).join(
-        lines.select(F.col("company").alias("origin_company"), F.col("branch").alias("origin_entity"),
-                     F.col("return_id").alias("origin_document"),
-                     F.col("return_line_no").alias("origin_line")),
-        ["origin_company", "origin_entity", "origin_document", "origin_line"], "left_semi")
-    return by_memo.unionByName(by_line).drop("source_n").distinct()
+    return memos.distinct(), named.unionByName(lines.select(*RETURN_LINE)).distinct()
+
+
+def affected_postings(postings: DataFrame, memos: DataFrame, lines: DataFrame) -> DataFrame:
+    """Receivables postings of the memos and stock-return postings of the return lines."""
+    source = normalise_code("source")
+    stock = (source == INVENTORY) & (normalise_code("document_type") == STOCK_RETURN)
+    by_memo = postings.where(source == RECEIVABLES).join(
+        memos.toDF("company", "entity", "document_id"), ["company", "entity", "document_id"], "left_semi")
+    origin = ["origin_company", "origin_entity", "origin_document", "origin_line"]
+    by_line = postings.where(stock).join(lines.toDF(*origin), origin, "left_semi")
+    return by_memo.unionByName(by_line)
 
 
 def affected_tables(tables: Tables, affected: DataFrame, lines: DataFrame) -> Tables:
@@ -113,6 +111,32 @@ def with_period(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn(PERIOD, F.date_format("transaction_at", "yyyy-MM"))
 
 
+def stored_ledger(spark: SparkSession, target: str) -> DataFrame:
+    """The ledger kept at `target`, empty where there is none yet.
+
+    The schema is declared: a ledger without a row has no file to infer it from."""
+    schema = f"{fact_schema()}, {PERIOD} string"
+    ledger = spark.read.schema(schema).parquet(target) if _is_dir(spark, target) else spark.createDataFrame([], schema)
+    return ledger.where(F.col("subpost").isNotNull())
+
+
+def rebuilt_months(ledger: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The months that hold old or fresh rows of some postings, with the fresh rows in place of the old.
+
+    Every month also gets a row without a posting, so that one that loses its
+    last row is overwritten too."""
+    months = fresh.select(PERIOD).unionByName(ledger.join(keys, POSTING_KEY, "left_semi").select(PERIOD)).distinct()
+    kept = (ledger.join(months, ledger[PERIOD].eqNullSafe(months[PERIOD]), "left_semi")
+            .join(keys, POSTING_KEY, "left_anti"))
+    return kept.select(*fresh.columns).unionByName(fresh).unionByName(months, allowMissingColumns=True)
+
+
+def overwrite_months(spark: SparkSession, staging: str, target: str) -> None:
+    """Put the months of a finished staging folder in place of the stored ones; repeating it changes nothing."""
+    (spark.read.schema(f"{fact_schema()}, {PERIOD} string").parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(target))
+
+
 def refresh_batch(spark: SparkSession, tables: Tables, root: str, target: str,
                   batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of postings and return lines to the ledger at `target`."""
@@ -124,23 +148,12 @@ def refresh_batch(spark: SparkSession, tables: Tables, root: str, target: str,
     if not stage_done(spark, staging):
         lines = _store(spark, root, "return_line").select(*SCHEMAS["return_line"].names)
         stored_posts = _store(spark, root, "gl_posting").select(*SCHEMAS["gl_posting"].names)
-        affected = affected_postings(stored_posts, batch_posts, batch_lines)
+        affected = affected_postings(stored_posts, *affected_keys(batch_posts, batch_lines)).distinct()
         affected = write_stage(spark, affected, "affected_postings")
         fresh = with_period(return_ledger(affected_tables(tables, affected, lines)))
-        keys = affected.select(*POSTING_KEY)
-        if _is_dir(spark, target):
-            old = spark.read.parquet(target)
-            old_months = old.join(keys, POSTING_KEY, "left_semi").select(PERIOD)
-            months = fresh.select(PERIOD).unionByName(old_months).distinct()
-            kept = (old.where(F.col("subpost").isNotNull()).join(months, old[PERIOD].eqNullSafe(months[PERIOD]), "left_semi")
-                    .join(keys, POSTING_KEY, "left_anti"))
-            rebuilt = (kept.select(*fresh.columns).unionByName(fresh)
-                       .unionByName(months, allowMissingColumns=True))
-        else:
-            rebuilt = fresh
+        rebuilt = rebuilt_months(stored_ledger(spark, target), affected.select(*POSTING_KEY), fresh)
         rebuilt.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(target))
+    overwrite_months(spark, staging, target)
 
 
 def run_ledger_refresh(spark: SparkSession, tables: Tables, postings: str, return_lines: str,
@@ -159,6 +172,4 @@ def run_ledger_refresh(spark: SparkSession, tables: Tables, postings: str, retur
              .foreachBatch(apply).option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not _is_dir(spark, target):
-        return spark.createDataFrame([], fact_schema())
-    return spark.read.parquet(target).where(F.col("subpost").isNotNull()).select(*[n for n, _, _ in FACT_COLUMNS])
+    return stored_ledger(spark, target).select(*[n for n, _, _ in FACT_COLUMNS])
