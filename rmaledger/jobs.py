@@ -77,9 +77,7 @@ def compare_ledger_runs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def match_postings(spark: SparkSession, location: str) -> DataFrame:
-    t = _t(spark, location)
-    alloc = write_stage(spark, _recon.allocated_detail(t), "allocated_detail")
-    m = _recon.match_postings(t, alloc)
+    m = _recon.match_postings(_ledger.staged_matches(_t(spark, location)))
     return m.select("natural_id", "subpost", "sequence", "gl_company", "gl_entity",
                     "document_type_code", "gl_document_id", "gl_account", "amount", "row_type",
                     "memo_line_no", "product_id", "return_id", "return_line_no", "line_credit",

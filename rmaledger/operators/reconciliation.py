@@ -1,17 +1,22 @@
 """Matching allocated detail to receivables postings and reconciling them.
 
 A receivables posting of a credit memo that has detail is matched to the
-detail lines of that memo booked on the posting's account.  Its rows are
-numbered by credit plus settled adjustment; reconciliation then compares the
-rounded posting amount with the rounded detail sum and flags the posting when
-they differ by 0.5% or more of a positive posting amount.
+detail lines of that memo booked on the posting's account.  Reconciliation
+compares the rounded posting amount with the rounded detail sum and flags the
+posting when they differ by 0.5% or more of a positive posting amount.
+
+A memo's posting counts once per return that the memo spans.  These copies are
+never made to be counted: the detail of a memo and account is summed up once,
+and sums and row numbers follow from the number of copies.  Rows multiply only
+where they are returned.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import CENTS, round_cents
@@ -19,13 +24,25 @@ from ..sources import Tables
 from .allocation import allocate
 from .detail import CREDIT_MEMO, return_detail
 from .postings import RECEIVABLES, fact_postings
+from .ranking import number_rows
+from .relational import last_by
 
 # Relative difference at or above which a posting is flagged.
 TOLERANCE = Decimal("0.005")
 
 ALLOCATION_GROUP = ["company", "branch", "memo_id", "row_type", "group_line", "product_id"]
 LOT_ORDER = ["credit_raw", "return_id", "return_line_no"]
-POSTING = ["subpost", "sequence"]
+MEMO = ["gl_company", "gl_entity", "document_type_code", "gl_document_id"]
+ACCOUNT = [*MEMO, "gl_account"]
+# The order of a posting's rows; `line_amount` is credit plus settled allowance.
+ROW_ORDER = ["line_amount", "return_id", "return_line_no", "row_type", "memo_line_no", "product_id"]
+# What a posting's row tells about its detail line.
+LINE_COLUMNS = [
+    "row_type", "memo_line_no", "product_id", "return_id", "return_line_no", "lot_id", "sales_type_id", "reason",
+    "line_credit", "settled", "return_qty", "return_uom", "return_stock_qty", "stock_uom", "return_fill_qty", "fill_uom",
+    "memo_stock_qty", "memo_stock_uom", "memo_fill_qty", "memo_fill_uom", "billing_customer_id", "return_warehouse",
+    "ship_warehouse", "ordering_customer_id", "receiving_customer_id", "sales_order_id", "sales_order_line_no",
+]
 
 
 def allocated_detail(t: Tables, detail: DataFrame | None = None) -> DataFrame:
@@ -48,145 +65,141 @@ def bridge_fan_out(t: Tables) -> DataFrame:
             .groupBy("company", "branch", "memo_id").agg(F.count(F.lit(1)).alias("fan_out")))
 
 
-def match_postings(t: Tables, allocated: DataFrame | None = None,
-                   fan_out_returns: bool = True) -> DataFrame:
-    """Receivables postings of memos with detail, with the detail on their account.
+@dataclass(frozen=True)
+class Matches:
+    """Receivables postings of memos with detail, one row each, and the detail by memo and account.
 
-    Postings whose account matches no detail line keep one row with NULL
-    detail.  With `fan_out_returns`, a credit memo posting is repeated once
-    per distinct return that names the memo, as the original statement does
-    by joining a memo-to-return bridge that supplies no column.  Adds
-    `gl_row_number`, the row's place within its posting by credit plus
-    settled adjustment.
+    A posting has `fan_out` (its number of copies), the reconciliation columns
+    of `posting_matches`, and in `last_line` the last detail line on its account.
     """
-    alloc = allocated_detail(t) if allocated is None else allocated
-    memos = alloc.select("company", "branch", "memo_type", "memo_id").distinct()
+
+    postings: DataFrame
+    detail: DataFrame
+
+
+def account_detail(allocated: DataFrame) -> DataFrame:
+    """Allocated detail under the names of the postings' match keys."""
+    return allocated.withColumns({"line_credit": F.col("credit"), "line_amount": F.col("credit") + F.col("settled")}).select(
+        F.col("company").alias("gl_company"), F.col("branch").alias("gl_entity"),
+        F.col("memo_type").alias("document_type_code"), F.col("memo_id").alias("gl_document_id"),
+        "gl_account", "line_amount", *LINE_COLUMNS)
+
+
+def posting_matches(t: Tables, allocated: DataFrame | None = None, fan_out_returns: bool = True,
+                    tolerance: Decimal = TOLERANCE) -> Matches:
+    """Match postings to their detail and reconcile them, without a row per pair.
+
+    With `fan_out_returns`, a credit memo posting counts once per distinct return
+    that names the memo, as the original statement does by joining a
+    memo-to-return bridge that supplies no column.
+
+    Where a posting's account has detail: `detail_rows` is the number of its
+    lines, `calculated_amount` = round(copies x sum of credit + settled, 2),
+    `gl_amount` = round(posting amount, 2), `difference` = gl - calculated,
+    `last_row_number` the highest row number.  `flagged` is set when the amounts
+    differ and |difference| >= tolerance x gl for gl > 0; postings rounding to
+    zero or negative are never flagged.
+    """
+    detail = account_detail(allocated_detail(t) if allocated is None else allocated)
+    memos = detail.select(*MEMO).distinct()
+    one = F.lit(1).cast("bigint")
     if fan_out_returns:
-        memos = (memos.join(bridge_fan_out(t), ["company", "branch", "memo_id"], "left")
-                 .withColumn("fan_out", F.when(F.col("memo_type") == CREDIT_MEMO,
-                                               F.coalesce(F.col("fan_out"), F.lit(1)))
-                             .otherwise(F.lit(1))))
+        bridge = bridge_fan_out(t).toDF("gl_company", "gl_entity", "gl_document_id", "_returns")
+        copies = F.when(F.col("document_type_code") == CREDIT_MEMO, F.coalesce("_returns", one)).otherwise(one)
+        memos = memos.join(bridge, ["gl_company", "gl_entity", "gl_document_id"], "left").select(*MEMO, copies.alias("fan_out"))
     else:
-        memos = memos.withColumn("fan_out", F.lit(1).cast("bigint"))
-    memos = memos.select(F.col("company").alias("gl_company"), F.col("branch").alias("gl_entity"),
-                         F.col("memo_type").alias("document_type_code"),
-                         F.col("memo_id").alias("gl_document_id"), "fan_out")
+        memos = memos.withColumn("fan_out", one)
+    sums = detail.groupBy(*ACCOUNT).agg(
+        F.count(F.lit(1)).alias("detail_rows"), F.sum("line_amount").alias("_sum"),
+        last_by([*ROW_ORDER, F.struct(*LINE_COLUMNS).alias("line")]).alias("_last"))
     ar = fact_postings(t, t["gl_posting"].where(F.col("source") == RECEIVABLES))
-    scoped = ar.join(memos, ["gl_company", "gl_entity", "document_type_code", "gl_document_id"])
-    detail = alloc.select(
-        F.col("company").alias("gl_company"), F.col("branch").alias("gl_entity"),
-        F.col("memo_type").alias("document_type_code"), F.col("memo_id").alias("gl_document_id"),
-        "gl_account", "row_type", "memo_line_no", "product_id", "return_id", "return_line_no",
-        "lot_id", "sales_type_id", "reason", F.col("credit").alias("line_credit"), "settled",
-        "return_qty", "return_uom", "return_stock_qty", "stock_uom", "return_fill_qty", "fill_uom",
-        "memo_stock_qty", "memo_stock_uom", "memo_fill_qty", "memo_fill_uom",
-        "billing_customer_id", "return_warehouse", "ship_warehouse", "ordering_customer_id",
-        "receiving_customer_id", "sales_order_id", "sales_order_line_no")
-    matched = scoped.join(detail, ["gl_company", "gl_entity", "document_type_code",
-                                   "gl_document_id", "gl_account"], "left")
-    matched = matched.withColumn("fan_copy", F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                                  F.col("fan_out"))))
-    order = Window.partitionBy(*POSTING).orderBy(
-        (F.col("line_credit") + F.col("settled")).asc_nulls_first(),
-        F.col("return_id").asc_nulls_first(), F.col("return_line_no").asc_nulls_first(),
-        F.col("row_type").asc_nulls_first(), F.col("memo_line_no").asc_nulls_first(),
-        F.col("product_id").asc_nulls_first(), F.col("fan_copy"))
-    return matched.withColumn("gl_row_number", F.row_number().over(order))
-
-
-def reconcile(matched: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """Add each posting's reconciliation to its matched rows.
-
-    Over the rows with detail: `calculated_amount` = round(Σ(credit +
-    settled), 2), `gl_amount` = round(posting amount, 2), `difference` =
-    gl − calculated, `last_row_number` the highest row number, and `flagged`
-    when the amounts differ and |difference| ≥ tolerance × gl for gl > 0.
-    Postings rounding to zero or negative are never flagged.  Rows without
-    detail get NULL in all of these and `flagged` false.
+    matched = ar.join(memos, MEMO).join(sums, ACCOUNT, "left")
+    typed = F.col("detail_rows").isNotNull()
+    out = matched.withColumns({
+        "calculated_amount": round_cents(F.col("_sum") * F.col("fan_out")),
+        "gl_amount": F.when(typed, round_cents("amount")),
+        "last_line": F.col("_last.line"),
+        "last_row_number": (F.col("detail_rows") * F.col("fan_out")).cast("int")}).drop("_sum", "_last")
+    difference = F.col("gl_amount") - F.col("calculated_amount")
+    flagged = ((F.col("gl_amount") != F.col("calculated_amount")) & (F.col("gl_amount") > F.lit(0))
+               & (F.abs(difference) >= F.lit(tolerance) * F.col("gl_amount")))
+    return Matches(out.withColumns({"difference": difference.cast(CENTS), "flagged": F.coalesce(flagged, F.lit(False))}), detail)
+
+
+def _copies(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("fan_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("fan_out"))))
+
+
+def _with_lines(postings: DataFrame, detail: DataFrame) -> DataFrame:
+    """Every copy of the postings with every detail line on its account, numbered by `ROW_ORDER`, then copy."""
+    lines = number_rows(detail, ACCOUNT, ROW_ORDER, "_line").drop("line_amount")
+    number = (F.col("_line") - 1) * F.col("fan_out") + F.col("fan_copy")
+    return _copies(postings.drop("last_line").join(lines, ACCOUNT)).withColumn("gl_row_number", number.cast("int")).drop("_line")
+
+
+def _without_lines(m: Matches) -> DataFrame:
+    """Copies of the postings whose account has no detail; the line's columns are NULL."""
+    rows = _copies(m.postings.where(F.col("detail_rows").isNull()))
+    return rows.select("*", "last_line.*", F.col("fan_copy").cast("int").alias("gl_row_number")).drop("last_line")
+
+
+def match_postings(m: Matches) -> DataFrame:
+    """All copies of the postings with their detail lines.
+
+    Postings whose account matches no detail line have NULL detail.
+    `gl_row_number` is the row's place within its posting by credit plus
+    settled adjustment.
     """
-    typed = F.col("row_type").isNotNull()
-    whole = Window.partitionBy(*POSTING)
-    calc = round_cents(F.sum(F.when(typed, F.col("line_credit") + F.col("settled"))).over(whole))
-    gl = round_cents(F.min(F.when(typed, F.col("amount"))).over(whole))
-    last = F.max(F.when(typed, F.col("gl_row_number"))).over(whole)
-    out = matched.withColumns({"calculated_amount": calc, "gl_amount": gl,
-                               "last_row_number": last})
-    diff = F.col("gl_amount") - F.col("calculated_amount")
-    flagged = (typed & (F.col("gl_amount") != F.col("calculated_amount"))
-               & (F.col("gl_amount") > F.lit(0))
-               & (F.abs(diff) >= F.lit(tolerance) * F.col("gl_amount")))
-    return out.withColumns({"difference": diff.cast(CENTS),
-                            "flagged": F.coalesce(flagged, F.lit(False))})
-
-
-def reconcile_postings(reconciled: DataFrame) -> DataFrame:
+    return _with_lines(m.postings, m.detail).unionByName(_without_lines(m))
+
+
+def reconcile_postings(m: Matches) -> DataFrame:
     """One row per posting with detail: amounts, difference and flag."""
-    return (reconciled.where(F.col("row_type").isNotNull())
-            .groupBy("natural_id", "subpost", "sequence")
-            .agg(F.first("gl_amount").alias("gl_amount"),
-                 F.first("calculated_amount").alias("calculated_amount"),
-                 F.first("difference").alias("difference"),
-                 F.max("gl_row_number").alias("last_row_number"),
-                 F.max("flagged").alias("flagged"),
-                 F.count(F.lit(1)).alias("row_count")))
+    return m.postings.where(F.col("detail_rows").isNotNull()).select(
+        "natural_id", "subpost", "sequence", "gl_amount", "calculated_amount", "difference", "last_row_number", "flagged",
+        (F.col("detail_rows") * F.col("fan_out")).alias("row_count"))
 
 
-def non_revenue_rows(reconciled: DataFrame) -> DataFrame:
+def non_revenue_rows(m: Matches) -> DataFrame:
     """Row type 4: matched postings whose account matched no detail line."""
-    return classify_postings(reconciled).where(F.col("row_type") == 4)
+    return _typed(_without_lines(m), F.lit(4), F.col("amount"))
 
 
-def out_of_tolerance_rows(reconciled: DataFrame) -> DataFrame:
+def out_of_tolerance_rows(m: Matches) -> DataFrame:
     """Row type 5: one row per flagged posting, its last detail row.
 
     The row keeps that line's keys and quantities; credit, adjustment and
     reason are cleared.
     """
-    return classify_postings(reconciled).where(F.col("row_type") == 5)
+    last = m.postings.where("flagged").withColumns({"gl_row_number": F.col("last_row_number"), "fan_copy": F.col("fan_out")})
+    cleared = {"line_credit": F.lit(None).cast(CENTS), "settled": F.lit(None).cast(CENTS), "reason": F.lit(None).cast("string")}
+    return _typed(last.select("*", "last_line.*").drop("last_line").withColumns(cleared), F.lit(5), F.col("amount"))
 
 
-def unflagged_rows(reconciled: DataFrame) -> DataFrame:
+def unflagged_rows(m: Matches) -> DataFrame:
     """Matched rows with detail whose posting was not flagged."""
-    return reconciled.where(F.col("row_type").isNotNull() & ~F.col("flagged"))
+    return _with_lines(m.postings.where(F.col("detail_rows").isNotNull() & ~F.col("flagged")), m.detail)
 
 
-def reconciled_rows(reconciled: DataFrame) -> DataFrame:
+def reconciled_rows(m: Matches) -> DataFrame:
     """Row types 1 and 2: unflagged postings split into their detail lines.
 
     Each line carries credit plus settled adjustment; the posting's last line
     also takes the rounded difference when the amounts differ; a line without
     credit (a placeholder) takes the whole posting amount.
     """
-    return classify_postings(reconciled, include_reconciled=True).where(F.col("row_type") < 4)
+    base = F.col("line_credit") + F.col("settled")
+    last = F.col("gl_row_number") == F.col("last_row_number")
+    amount = (F.when(F.col("line_credit").isNull(), F.col("amount"))
+              .when(last & (F.col("gl_amount") != F.col("calculated_amount")), base + F.col("difference")).otherwise(base))
+    return _typed(unflagged_rows(m), F.col("row_type"), amount)
 
 
-def match_and_reconcile(t: Tables, fan_out_returns: bool = True,
-                        allocated: DataFrame | None = None) -> DataFrame:
-    """Matched postings with their reconciliation columns."""
-    return reconcile(match_postings(t, allocated, fan_out_returns=fan_out_returns))
+def _typed(rows: DataFrame, row_type: Column, amount: Column) -> DataFrame:
+    return rows.withColumns({"row_type": row_type, "rounded_gl_amount": amount.cast("decimal(19,4)")})
 
 
-def classify_postings(reconciled: DataFrame, include_reconciled: bool = False) -> DataFrame:
-    """Row types 4 and 5 (and 1 and 2 with `include_reconciled`) in one pass over the matched rows."""
-    untyped = F.col("row_type").isNull()
-    last = F.col("gl_row_number") == F.col("last_row_number")
-    flagged = F.col("flagged")
-    kind = (F.when(untyped, F.lit(4))
-            .when(flagged & last, F.lit(5)))
-    if include_reconciled:
-        kind = kind.when(~flagged, F.col("row_type"))
-    out = reconciled.withColumn("_kind", kind).where(F.col("_kind").isNotNull())
-    is5 = F.col("_kind") == F.lit(5)
-    base = F.col("line_credit") + F.col("settled")
-    differs = F.coalesce(last & (F.col("gl_amount") != F.col("calculated_amount")), F.lit(False))
-    reconciled_amount = (F.when(F.col("line_credit").isNull(), F.col("amount"))
-                         .when(differs, base + round_cents(F.coalesce(F.col("difference"), F.lit(0))))
-                         .otherwise(base))
-    rounded = F.when(F.col("_kind") >= F.lit(4), F.col("amount")).otherwise(reconciled_amount)
-    return out.withColumns({
-        "rounded_gl_amount": rounded.cast("decimal(19,4)"),
-        "line_credit": F.when(is5, F.lit(None)).otherwise(F.col("line_credit")).cast(CENTS),
-        "settled": F.when(is5, F.lit(None)).otherwise(F.col("settled")).cast(CENTS),
-        "reason": F.when(is5, F.lit(None)).otherwise(F.col("reason")).cast("string"),
-        "row_type": F.col("_kind"),
-    }).drop("_kind")
+def classify_postings(m: Matches, include_reconciled: bool = False) -> DataFrame:
+    """Row types 4 and 5, and 1 and 2 with `include_reconciled`."""
+    rows = non_revenue_rows(m).unionByName(out_of_tolerance_rows(m))
+    return rows.unionByName(reconciled_rows(m)) if include_reconciled else rows

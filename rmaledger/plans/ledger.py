@@ -24,8 +24,8 @@ from ..functions import UNSPECIFIED, null_default
 from ..operators.detail import lot_context, return_detail
 from ..operators.postings import fact_postings, inventory_postings
 from ..operators.reconciliation import (
-    allocated_detail, classify_postings, match_and_reconcile, non_revenue_rows,
-    out_of_tolerance_rows, reconciled_rows,
+    Matches, allocated_detail, classify_postings, non_revenue_rows, out_of_tolerance_rows,
+    posting_matches, reconciled_rows,
 )
 from ..operators.relational import union_all
 from ..sources import Tables
@@ -166,8 +166,8 @@ def staged_context(t: Tables, stage: bool = True) -> DataFrame:
 
 
 def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True,
-                   context: DataFrame | None = None) -> DataFrame:
-    """Reconciled posting matches over the (stored) allocated detail."""
+                   context: DataFrame | None = None) -> Matches:
+    """Postings reconciled with the (stored) allocated detail."""
     if context is None:
         context = staged_context(t, stage)
     detail = return_detail(t, context)
@@ -177,7 +177,8 @@ def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True,
     alloc = allocated_detail(t, detail)
     if stage:
         alloc = write_stage(t.spark, alloc, "allocated_detail")
-    return match_and_reconcile(t, fan_out_returns, alloc)
+    matched = posting_matches(t, alloc, fan_out_returns)
+    return Matches(write_stage(t.spark, matched.postings, "matched_postings"), matched.detail) if stage else matched
 
 
 def non_revenue_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
@@ -200,7 +201,7 @@ def nonzero(df: DataFrame) -> DataFrame:
     return df.where(F.col("amount") != F.lit(0))
 
 
-def ledger_from(t: Tables, matched: DataFrame, include_reconciled: bool = False,
+def ledger_from(t: Tables, matched: Matches, include_reconciled: bool = False,
                 inventory: DataFrame | None = None) -> DataFrame:
     """The fact table from reconciled matched postings (and inventory rows)."""
     receivables = to_fact(classify_postings(matched, include_reconciled))

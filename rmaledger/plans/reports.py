@@ -24,8 +24,10 @@ from ..operators.detail import (
     untied_return_detail, untied_return_lines,
 )
 from ..operators.postings import RECEIVABLES, inventory_postings
+from ..operators.ranking import number_rows
 from ..operators.relational import anti_join, last_by, referenced_dimension, semi_join
 from ..sources import Tables
+from .stages import write_stage
 
 TIED_GROUP = ["company", "branch", "memo_id", "memo_line_no"]
 LOT_ORDER = ["credit", "return_id", "return_line_no"]
@@ -134,10 +136,8 @@ def tied_lots(t: Tables) -> DataFrame:
 def lot_credit_rank(t: Tables) -> DataFrame:
     """Number each memo line's tied lots by credit (NULLs first), ties by return and line."""
     lots = tied_lots(t)
-    w = Window.partitionBy(*TIED_GROUP).orderBy(
-        F.col("credit").asc_nulls_first(), F.col("return_id").asc(), F.col("return_line_no").asc())
     counts = lots.groupBy(*TIED_GROUP).agg(F.count(F.lit(1)).alias("lot_count"))
-    ranked = lots.withColumn("rank", F.row_number().over(w)).join(counts, TIED_GROUP)
+    ranked = number_rows(lots, TIED_GROUP, LOT_ORDER, "rank").join(counts, TIED_GROUP)
     return ranked.select("company", "branch", "return_id", "return_line_no", "memo_id",
                          "memo_line_no", F.col("rank").cast("int").alias("rank"), "lot_count",
                          (F.col("rank") == F.col("lot_count")).alias("is_last"))
@@ -177,8 +177,10 @@ def credit_memo_line_lots(t: Tables) -> DataFrame:
 
 
 def settled_lot_shares(t: Tables) -> DataFrame:
-    """Pro-rata and settled allowance shares of each tied lot of a credit memo line."""
-    lots = credit_memo_line_lots(t)
+    """Pro-rata and settled allowance shares of each tied lot of a credit memo line.
+
+    Allocation reads the lots three times, so they are stored once."""
+    lots = write_stage(t.spark, credit_memo_line_lots(t), "memo_line_lots")
     return allocate(lots, TIED_GROUP, "total", "credit",
                     ["credit_raw", "return_id", "return_line_no"])
 

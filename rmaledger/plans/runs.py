@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.detail import lot_context, return_detail
-from ..operators.reconciliation import allocated_detail, match_postings, reconcile
+from ..operators.reconciliation import Matches, account_detail, allocated_detail, posting_matches
 from ..sources import Tables, read_staged, write_staged
 from .ledger import inventory_fact, ledger_from
 
-STAGES = ("staged", "context", "allocated", "matched", "inventory", "ledger")
+STAGES = ("staged", "context", "detail", "allocated", "matched", "inventory", "ledger")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -68,13 +68,16 @@ def return_ledger_resumable(spark: SparkSession, tables: Tables, run_dir: str,
     context = stored_stage(spark, os.path.join(run_dir, "context"), lambda: lot_context(t))
     if stop_after == "context":
         return None
-    allocated = stored_stage(spark, os.path.join(run_dir, "allocated"),
-                             lambda: allocated_detail(t, return_detail(t, context)))
+    # Allocation reads the detail three times.
+    detail = stored_stage(spark, os.path.join(run_dir, "detail"), lambda: return_detail(t, context))
+    if stop_after == "detail":
+        return None
+    allocated = stored_stage(spark, os.path.join(run_dir, "allocated"), lambda: allocated_detail(t, detail))
     if stop_after == "allocated":
         return None
     matched = stored_stage(
         spark, os.path.join(run_dir, "matched"),
-        lambda: reconcile(match_postings(t, allocated, fan_out_returns)))
+        lambda: posting_matches(t, allocated, fan_out_returns).postings)
     if stop_after == "matched":
         return None
     inventory = stored_stage(spark, os.path.join(run_dir, "inventory"),
@@ -82,7 +85,7 @@ def return_ledger_resumable(spark: SparkSession, tables: Tables, run_dir: str,
     if stop_after == "inventory":
         return None
     return stored_stage(spark, os.path.join(run_dir, "ledger"),
-                        lambda: ledger_from(t, matched, include_reconciled, inventory))
+                        lambda: ledger_from(t, Matches(matched, account_detail(allocated)), include_reconciled, inventory))
 
 
 def compare_ledger_runs(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def test_layout_and_row_types(ledger):
 
 
 def test_one_type5_row_per_flagged_posting(tables, ledger):
-    matched = L.staged_matches(tables)
+    matched = L.staged_matches(tables).postings
     flagged = (matched.where(F.col("flagged") & (F.col("amount") != 0))
                .select("subpost", "sequence").distinct().count())
     type5 = ledger.where(F.col("row_type") == 5)
@@ -47,7 +47,7 @@ def test_one_type5_row_per_flagged_posting(tables, ledger):
 
 
 def test_flag_rule(tables):
-    rows = L.staged_matches(tables).where(F.col("row_type").isNotNull()).select(
+    rows = L.staged_matches(tables).postings.where(F.col("detail_rows").isNotNull()).select(
         "gl_amount", "calculated_amount", "flagged").distinct().collect()
     for r in rows:
         gl, calc = r.gl_amount, r.calculated_amount
@@ -77,7 +77,7 @@ def test_without_fanout_one_row_per_posting(tables, ledger):
 
 def test_resumable_run_resumes_with_same_rows(spark, tables, ledger, tmp_path):
     run_dir = str(tmp_path / "run")
-    for stage in ("staged", "context", "allocated", "matched", "inventory"):
+    for stage in ("staged", "context", "detail", "allocated", "matched", "inventory"):
         assert return_ledger_resumable(spark, tables, run_dir, stop_after=stage) is None
         assert os.path.exists(os.path.join(run_dir, stage if stage != "staged" else "staged"))
     result = return_ledger_resumable(spark, tables, run_dir)
