@@ -62,12 +62,11 @@ def credit_memo_lines(t: Tables) -> DataFrame:
 
 
 def products(t: Tables) -> DataFrame:
-    return t["product"].select("company", "product_id", "shippable")
+    return t.distinct("product", "company", "product_id", "shippable")
 
 
 def branch_products(t: Tables) -> DataFrame:
-    return t["branch_product"].select("company", "branch", "product_id",
-                                      "sales_template", "service_template")
+    return t.distinct("branch_product", "company", "branch", "product_id", "sales_template", "service_template")
 
 
 def adjustments_by_product(t: Tables) -> DataFrame:
@@ -91,7 +90,8 @@ def order_context(df: DataFrame, t: Tables) -> DataFrame:
 
     Adds product_uom, ship_warehouse, ordering_customer_id, sales_order_id,
     sales_order_line_no and receiving_customer_id.  A missing order line nulls
-    all of them; a missing ship-to site nulls the receiving customer.
+    all of them; a missing ship-to site nulls the receiving customer.  Customers
+    are looked up for the order lines, so return lines aren't shuffled by site.
     """
     order_lines = t["sales_order_line"].select(
         *ORDER_LINE_KEY,
@@ -104,9 +104,8 @@ def order_context(df: DataFrame, t: Tables) -> DataFrame:
     ship_sites = t["customer_site"].select(
         F.col("site_id").alias("_ship_to_id"),
         F.col("customer_id").alias("receiving_customer_id"))
-    return (df.join(order_lines, ORDER_LINE_KEY, "left")
-            .join(ship_sites, "_ship_to_id", "left")
-            .drop("_ship_to_id"))
+    orders = order_lines.join(ship_sites, "_ship_to_id", "left").drop("_ship_to_id")
+    return df.join(orders, ORDER_LINE_KEY, "left")
 
 
 def billing_context(df: DataFrame, t: Tables) -> DataFrame:
@@ -115,14 +114,12 @@ def billing_context(df: DataFrame, t: Tables) -> DataFrame:
     `header_found` is true when the return has a header; billing_customer_id
     is NULL when the header, its bill-to or the site is missing.
     """
-    headers = t["return_header"].select(*RETURN_KEY, F.col("bill_to_id").alias("_bill_to_id"),
-                                        F.lit(True).alias("header_found"))
+    headers = t.distinct("return_header", *RETURN_KEY, "bill_to_id").select(
+        *RETURN_KEY, F.col("bill_to_id").alias("_bill_to_id"), F.lit(True).alias("header_found"))
     bill_sites = t["customer_site"].select(
         F.col("site_id").alias("_bill_to_id"),
         F.col("customer_id").alias("billing_customer_id"))
-    return (df.join(headers, RETURN_KEY, "left")
-            .join(bill_sites, "_bill_to_id", "left")
-            .drop("_bill_to_id")
+    return (df.join(headers.join(bill_sites, "_bill_to_id", "left").drop("_bill_to_id"), RETURN_KEY, "left")
             .withColumn("header_found", F.coalesce(F.col("header_found"), F.lit(False))))
 
 

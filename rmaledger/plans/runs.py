@@ -88,28 +88,28 @@ def return_ledger_resumable(spark: SparkSession, tables: Tables, run_dir: str,
                         lambda: ledger_from(t, Matches(matched, account_detail(allocated)), include_reconciled, inventory))
 
 
+def _counted(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each different row once, with its number of repeats in both runs (n_first, n_second)."""
+    def tagged(df: DataFrame, a: int, b: int) -> DataFrame:
+        return df.select("*", F.lit(a).alias("n_first"), F.lit(b).alias("n_second"))
+
+    both = tagged(first, 1, 0).unionByName(tagged(second, 0, 1))
+    return both.groupBy(*first.columns).agg(F.sum("n_first").alias("n_first"), F.sum("n_second").alias("n_second"))
+
+
 def compare_ledger_runs(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Per row type: rows in each run and rows found in only one, repeats counted."""
-    only_first = first.exceptAll(second)
-    only_second = second.exceptAll(first)
-
-    def tagged(df: DataFrame, column: str) -> DataFrame:
-        return df.groupBy("row_type").agg(F.count(F.lit(1)).alias(column))
-
-    parts = [tagged(first, "rows_first"), tagged(second, "rows_second"),
-             tagged(only_first, "only_in_first"), tagged(only_second, "only_in_second")]
-    cols = ["rows_first", "rows_second", "only_in_first", "only_in_second"]
-    normal = []
-    for part, name in zip(parts, cols):
-        normal.append(part.select("row_type", *[
-            (F.col(name) if c == name else F.lit(0).cast("bigint")).alias(c) for c in cols]))
-    out = normal[0]
-    for part in normal[1:]:
-        out = out.unionByName(part)
-    return out.groupBy("row_type").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+    """Per row type: rows in each run and rows found in only one, repeats counted.
+
+    Both runs are grouped together once, so their columns are shuffled once."""
+    only = F.col("n_first") - F.col("n_second")
+    return _counted(first, second).groupBy("row_type").agg(
+        F.sum("n_first").alias("rows_first"), F.sum("n_second").alias("rows_second"),
+        F.sum(F.greatest(only, F.lit(0))).alias("only_in_first"), F.sum(F.greatest(-only, F.lit(0))).alias("only_in_second"))
 
 
 def ledger_differences(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The rows found in only one run, with `run` naming the run that has them."""
-    return (first.exceptAll(second).withColumn("run", F.lit("first"))
-            .unionByName(second.exceptAll(first).withColumn("run", F.lit("second"))))
+    """The rows found in only one run, as often as it has more of them; `run` names the run."""
+    only = F.col("n_first") - F.col("n_second")
+    copies = F.explode(F.sequence(F.lit(1), F.abs(only).cast("int")))
+    return (_counted(first, second).where(only != 0).withColumn("run", F.when(only > 0, "first").otherwise("second"))
+            .withColumn("_copy", copies).select(*first.columns, "run"))

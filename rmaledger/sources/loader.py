@@ -65,6 +65,8 @@ class Tables(Mapping[str, DataFrame]):
         self.location = location
         self._raw: dict[str, DataFrame] = {}
         self._staged: dict[str, DataFrame] = {}
+        # Tables given as staged; what was stored before isn't known.
+        self._given: set[str] = set(frames or ()) if staged else set()
         if frames:
             target = self._staged if staged else self._raw
             target.update(frames)
@@ -87,6 +89,16 @@ class Tables(Mapping[str, DataFrame]):
             self._staged[name] = stage_table(self.raw(name), name)
         return self._staged[name]
 
+    def distinct(self, name: str, *columns: str) -> DataFrame:
+        """Distinct values of some columns of a staged table.
+
+        Other columns, such as long descriptions, are neither read nor shuffled."""
+        if name in self._given:
+            return self._staged[name].select(*columns).distinct()
+        rows = self.raw(name).select(*columns)
+        codes = [c for c in CODE_COLUMNS.get(name, ()) if c in columns]
+        return rows.withColumns({c: normalise_code(c) for c in codes}).distinct()
+
     def __iter__(self):
         return iter(TABLES)
 
@@ -99,15 +111,16 @@ class Tables(Mapping[str, DataFrame]):
         out._raw = dict(self._raw)
         out._staged = dict(self._staged)
         out._staged.update(frames)
+        out._given = self._given | set(frames)
         return out
 
-
     def with_raw(self, **frames: DataFrame) -> "Tables":
         """A copy whose named tables are replaced as stored; they are staged on use."""
         out = self.replace()
         out._raw.update(frames)
         for name in frames:
             out._staged.pop(name, None)
+        out._given -= set(frames)
         return out
 
 
@@ -116,18 +129,26 @@ def load_tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)
 
 
+# Staged tables stored in a folder per value of a code that most jobs filter on.
+PARTITIONED = {"gl_posting": ["source"]}
+
+
 def write_staged(tables: Tables, target: str, names: Iterable[str] = TABLES,
                  mode: str = "overwrite") -> dict[str, str]:
-    """Write staged tables as Parquet under `target`; returns the paths."""
+    """Write staged tables as Parquet under `target`; returns the paths.
+
+    Postings are partitioned by source, so jobs on one source read only its
+    files.  A blank source reads back as null; both match no source."""
     paths = {}
     for name in names:
         path = table_path(target, name)
-        tables[name].write.mode(mode).parquet(path)
+        by = PARTITIONED.get(name, [])
+        tables[name].write.mode(mode).partitionBy(*by).parquet(path)
         paths[name] = path
     return paths
 
 
 def read_staged(spark: SparkSession, target: str, names: Iterable[str] = TABLES) -> Tables:
     """Staged tables written by `write_staged`, ready to use without restaging."""
-    frames = {n: spark.read.schema(SCHEMAS[n]).parquet(table_path(target, n)) for n in names}
+    frames = {n: spark.read.schema(SCHEMAS[n]).parquet(table_path(target, n)).select(*SCHEMAS[n].names) for n in names}
     return Tables.from_frames(spark, frames, staged=True)

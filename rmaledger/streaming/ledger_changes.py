@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from ..plans.ledger import return_ledger
 from ..plans.runs import stage_done, stored_stage
-from ..plans.stages import write_stage
+from ..plans.stages import temporary_stages, write_stage
 from ..sources import KEYS, SCHEMAS, Tables
 from .ledger_refresh import (
     MEMO, PERIOD, POSTING_KEY, RETURN_LINE, affected_keys, affected_postings, affected_tables, overwrite_months,
@@ -185,13 +185,15 @@ def run_ledger_changes(spark: SparkSession, tables: Tables, feeds: Mapping[str,
     """
     land_feeds(spark, feeds, root, max_files)
     state = LedgerState(spark, tables, root)
-    state.start()
+    with temporary_stages(spark):
+        state.start()
     applied = []
     for batch in state.batches():
         if not state.done(batch):
             if most_batches == 0:
                 break
             most_batches = None if most_batches is None else most_batches - 1
-            state.apply(batch, applied)
+            with temporary_stages(spark):
+                state.apply(batch, applied)
         applied.append(batch)
     return state.audit(applied)

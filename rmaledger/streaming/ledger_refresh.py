@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ..operators.postings import INVENTORY, RECEIVABLES, STOCK_RETURN
 from ..plans.ledger import FACT_COLUMNS, fact_schema, return_ledger
 from ..plans.runs import stage_done
-from ..plans.stages import write_stage
+from ..plans.stages import temporary_stages, write_stage
 from ..sources import SCHEMAS, Tables, normalise_code
 from .postings import DEFAULT_MAX_FILES, _is_dir, stream_path
 
@@ -166,7 +166,8 @@ def run_ledger_refresh(spark: SparkSession, tables: Tables, postings: str, retur
     target = os.path.join(root, "ledger")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, tables, root, target, batch, batch_id)
+        with temporary_stages(spark):
+            refresh_batch(spark, tables, root, target, batch, batch_id)
 
     query = (change_stream(spark, postings, return_lines, max_files).writeStream
              .foreachBatch(apply).option("checkpointLocation", os.path.join(root, "checkpoint"))

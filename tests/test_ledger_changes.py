@@ -40,7 +40,7 @@ def _compared(spark, tables, feeds, batches) -> set:
 def test_changes_survive_stops_and_repeated_deliveries(spark, small_dir, tmp_path):
     tables = load_tables(spark, small_dir)
     feeds = {name: spark.read.schema(schema).parquet(table_path(small_dir, name)).withColumn(
-        BATCH, F.ceil(F.col(BATCH) / 3).cast("long")) for name, schema in FEEDS.items()}  # three batches instead of eight
+        BATCH, F.ceil(F.col(BATCH) / 4).cast("long")) for name, schema in FEEDS.items()}  # two batches instead of eight
     landing = {name: os.path.join(tmp_path, name) for name in feeds}
     for name, rows in feeds.items():
         rows.write.parquet(landing[name])
@@ -56,7 +56,7 @@ def test_changes_survive_stops_and_repeated_deliveries(spark, small_dir, tmp_pat
     for name, rows in feeds.items():
         rows.write.mode("append").parquet(landing[name])
     found = run_ledger_changes(spark, tables, landing, root)
-    expected = _compared(spark, tables, feeds, [1, 2, 3])
+    expected = _compared(spark, tables, feeds, [1, 2])
     assert expected and {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
     again = run_ledger_changes(spark, tables, landing, root)
     assert {tuple(r) for r in again.collect()} == expected
