@@ -19,14 +19,19 @@ from rmaledger.plans.stages import write_stage
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents' texts under a key of id and text, as ids may repeat."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    """The documents with a `key`: their id, or a negative hash of id and text where the id is missing or repeats."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated"))
+    repeated = write_stage(docs.sparkSession, repeated, "repeated_ids")
+    mixed = F.xxhash64(docs["doc_id"], docs["text"])
+    own = docs["doc_id"].isNotNull() & (docs["doc_id"] >= 0) & repeated["repeated"].isNull()
+    return docs.join(repeated, "doc_id", "left").select(
+        *(docs[c] for c in docs.columns), F.when(own, docs["doc_id"]).when(mixed < 0, mixed).otherwise(-mixed - 1).alias("key"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose key isn't among `dropped`."""
-    keys = write_stage(docs.sparkSession, dropped.select("key").distinct(), "dropped")
-    return docs.join(keys, F.xxhash64(docs["doc_id"], docs["text"]) == keys["key"], "left_anti").select(docs.columns)
+    keys = write_stage(keyed.sparkSession, dropped.select("key").distinct(), "dropped")
+    return keyed.join(keys, "key", "left_anti").drop("key")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,12 +53,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies; null and empty texts have none."""
-    return _without(docs, similar_groups(_keyed(docs), "key").where("key != component_id"))
+    keyed = _keyed(docs)
+    return _without(keyed, similar_groups(keyed.select("key", "text"), "key").where("key != component_id"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark items; null and empty texts hold none."""
-    return _without(docs, find_leaks(_keyed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"), "key"))
+    keyed = _keyed(docs)
+    return _without(keyed, find_leaks(keyed.select("key", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"), "key"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
