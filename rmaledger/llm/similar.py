@@ -61,25 +61,41 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000, most_bytes: int
                 yield part
 
 
-def common_shingles(texts: DataFrame, width: int, sample: int, most: int) -> np.ndarray:
-    """Shingles that several of about `sample` documents share, `most` at most.
-
-    They only set the order of the prefixes, so a missing one costs time, not
-    links."""
-    rate = min(1.0, sample / max(1, texts.count()))
-    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(rate * (1 << 20)) + 1)
-
-    def sets(batches):
+def shingle_levels(texts: DataFrame, width: int, slots: int = 1 << 23, block: int = 1 << 14) -> np.ndarray:
+    """How often the shingles of each slot occur in all documents, as the bit length of their number.
+
+    Shingles are dealt into `slots` by hash, so the result has a fixed size.
+    It only sets the order of the prefixes: two shingles that share a slot cost
+    time, not links."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(slots, "u2")
         for batch in _slices(batches):
-            found = shingle_sets(batch.column("text"), width)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view("i8"))], ["shingle"])
-
-    top = (some.select("text").distinct().mapInArrow(sets, "shingle long").groupBy("shingle").count()
-           .where("count >= 4").orderBy(F.desc("count"), "shingle").limit(most))
-    return np.sort(np.array([r[0] for r in top.select("shingle").collect()], "i8").view("u8"))
-
-
-def _points(texts: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
+            found = np.concatenate([np.zeros(0, "u8"), *shingle_sets(batch.column("text"), width)])
+            at, n = np.unique(found % np.uint64(slots), return_counts=True)
+            counts[at] = np.minimum(counts[at] + n, 65535)
+        for first in range(0, slots, block):
+            part = counts[first:first + block]
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([first], pa.int64()), pa.array([part.tobytes()], pa.binary())], ["first", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for first, counts in zip(batch.column("first").to_pylist(), batch.column("counts")):
+                total = sums.setdefault(first, np.zeros(block, "i8"))
+                total += np.frombuffer(counts.as_buffer(), "u2")
+        for first, total in sums.items():
+            levels = np.frexp(total.astype("f8"))[1].astype("u1")
+            yield pa.RecordBatch.from_arrays([pa.array([first], pa.int64()), pa.array([levels.tobytes()], pa.binary())], ["first", "levels"])
+
+    counted = texts.mapInArrow(count, "first long, counts binary").repartition("first").mapInArrow(add, "first long, levels binary")
+    levels = np.zeros(slots, "u1")
+    for first, part in write_stage(texts.sparkSession, counted, "shingle_levels").collect():
+        levels[first:first + block] = np.frombuffer(part, "u1")
+    return levels
+
+
+def _points(texts: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Per document: size, digest, prefix and count vector of its shingle set."""
     schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("digest", pa.binary()),
                         ("prefix", pa.list_(pa.int64())), ("counts", pa.binary()), ("excess", pa.int64()),
@@ -95,12 +111,8 @@ def _points(texts: DataFrame, width: int, percent: int, common: np.ndarray) -> D
                 few = counts.reshape(-1, min(groups, BRIEF)).sum(axis=0)
                 brief = np.minimum(few, 255).astype("u1")
                 length = len(s) - -(-len(s) * percent // 100) + 1 if len(s) else 0
-                if len(common) and len(s):
-                    at = np.minimum(np.searchsorted(common, s), len(common) - 1)
-                    shared = common[at] == s
-                    ordered = np.concatenate([s[~shared], s[shared]])
-                else:
-                    ordered = s
+                # Rare shingles first; those of one level stay in the order of their hashes.
+                ordered = s[np.argsort(levels[s % np.uint64(len(levels))], kind="stable")]
                 rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
                              ordered[:length].view("i8"), held.tobytes(), int(counts.sum()) - int(held.sum()),
                              brief.tobytes(), int(few.sum()) - int(brief.sum())))
@@ -177,7 +189,7 @@ def _leaf_pairs(leaves: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                   percent: int = 80, sample: int = 8000, most_common: int = 100_000) -> DataFrame:
+                   percent: int = 80) -> DataFrame:
     """`docs` with columns `n_shingles` and `component_id` added.
 
     component_id is the smallest id reachable by links, the row's own included.
@@ -188,8 +200,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    points = write_stage(spark, _points(texts, width, percent, common_shingles(texts, width, sample, most_common)),
-                         "similar_points")
+    points = write_stage(spark, _points(texts, width, percent, shingle_levels(texts, width)), "similar_points")
     sized = points.where("n > 0 and id is not null")
     one = sized.groupBy("digest").agg(F.min(F.struct("id", "n", "prefix", "counts", "excess")).alias("p")).select("p.*")
     copies = (sized.select("id", "digest").join(sized.groupBy("digest").agg(F.min("id").alias("first")), "digest")
