@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sequences import Sequences, windows
+from .sequences import Sequences, blocks
 
 # First code points of script ranges, and the script from there on.
 SCRIPTS = [(0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -99,27 +99,41 @@ def train_languages(texts: DataFrame, text_col: str = "text", lang_col: str = "l
     return LanguageModel(languages, logs - logs.mean(axis=1, keepdims=True) if languages else logs, uses)
 
 
-def _label_words(scores: np.ndarray, index: np.ndarray, offsets: np.ndarray, price: float) -> np.ndarray:
-    """The language of every word on the best path through each text."""
-    start, length, low, high = windows(offsets, core=1024, margin=64)
-    runs = Sequences(start, length)
-    best_before = np.zeros(int(length.sum()), "i2")
-    stayed = np.zeros((len(best_before), scores.shape[1]), bool)
-    place = np.concatenate([[0], np.cumsum(length)[:-1]]).astype("i8")[runs.order] if len(length) else np.zeros(0, "i8")
-    value = np.zeros((len(length), scores.shape[1]))
-    for step, (n, at) in enumerate(runs.forward()):
-        own, here = value[:n], place[:n] + step
-        top = own.argmax(axis=1)
-        switch = own[np.arange(n), top][:, None] - price
-        best_before[here], stayed[here] = top, own >= switch
-        value[:n] = np.maximum(own, switch) + scores[index[at]]
-    label, chosen = np.zeros(len(index), "i2"), value.argmax(axis=1)
-    core_low, core_high = low[runs.order], high[runs.order]
-    for step, (n, at, _) in zip(range(runs.steps - 1, -1, -1), runs.backward()):
-        own, here = chosen[:n], place[:n] + step
-        kept = (at >= core_low[:n]) & (at < core_high[:n])
-        label[at[kept]] = own[kept]
-        chosen[:n] = np.where(stayed[here, own], own, best_before[here])
+def _label_words(scores: np.ndarray, index: np.ndarray, offsets: np.ndarray, price: float, block: int = 1024) -> np.ndarray:
+    """The language of every word on the best path through each whole text.
+
+    Blocks of a text are worked through side by side.  A block is repeated
+    while what enters it from its neighbour changes, so the path is that of
+    one pass over the text."""
+    starts, sizes, joined = blocks(offsets, block)
+    best_before, stayed = np.zeros(len(index), "i2"), np.zeros((len(index), scores.shape[1]), bool)
+    enter = np.zeros((len(starts), scores.shape[1]))
+    leave, todo = np.zeros_like(enter), np.arange(len(starts))
+    while len(todo):
+        runs = Sequences(starts[todo], sizes[todo])
+        value = enter[todo][runs.order]
+        for n, at in runs.forward():
+            own = value[:n]
+            top = own.argmax(axis=1)
+            switch = own[np.arange(n), top][:, None] - price
+            best_before[at], stayed[at] = top, own >= switch
+            value[:n] = np.maximum(own, switch) + scores[index[at]]
+        leave[todo[runs.order]] = value - value.max(axis=1, keepdims=True)
+        now = np.concatenate([np.zeros_like(leave[:1]), leave[:-1]]) * joined[:, None]
+        todo = np.flatnonzero(np.abs(now - enter).max(axis=1) > 1e-9)
+        enter[todo] = now[todo]
+    label, last, todo = np.zeros(len(index), "i2"), leave.argmax(axis=1), np.arange(len(starts))
+    while len(todo):
+        runs = Sequences(starts[todo], sizes[todo])
+        chosen = last[todo][runs.order]
+        for n, at, _ in runs.backward():
+            own = chosen[:n]
+            label[at] = own
+            chosen[:n] = np.where(stayed[at, own], own, best_before[at])
+        done = todo[runs.order]
+        before, chosen = done[joined[done]] - 1, chosen[joined[done]]
+        todo = before[last[before] != chosen]
+        last[before] = chosen
     return label
 
 

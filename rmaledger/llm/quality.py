@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sequences import Sequences, windows
+from .sequences import Sequences, blocks
 from .words import word_lists
 
 # Classes of bytes: 1 A-Z, 2 digits, 3 white space, 4 full stop and comma, 5 other ASCII signs, 0 the rest.
@@ -60,36 +60,47 @@ class LineField:
     shift: float
 
 
-def _marginals(scores: np.ndarray, moves: np.ndarray, runs: Sequences) -> tuple[np.ndarray, np.ndarray]:
+def _carried(scores: np.ndarray, moves: np.ndarray, offsets: np.ndarray, block: int = 512) -> np.ndarray:
+    """The log odds that each line is good, given the lines of its text up to it.
+
+    Blocks of a text are worked through side by side.  A block is repeated
+    while what enters it changes, so the result is that of one pass."""
+    def move(odds: np.ndarray) -> np.ndarray:
+        return np.logaddexp(moves[0, 1], moves[1, 1] + odds) - np.logaddexp(moves[0, 0], moves[1, 0] + odds)
+
+    starts, sizes, joined = blocks(offsets, block)
+    odds, enter, todo = np.zeros(len(scores)), np.zeros(len(starts)), np.arange(len(starts))
+    while len(todo):
+        runs = Sequences(starts[todo], sizes[todo])
+        moved = enter[todo][runs.order]
+        for n, at in runs.forward():
+            odds[at] = scores[at] + moved[:n]
+            moved = move(odds[at])
+        now = np.where(joined, move(odds[starts - 1]), 0.0)
+        todo = np.flatnonzero(np.abs(now - enter) > 1e-9)
+        enter[todo] = now[todo]
+    return odds
+
+
+def _marginals(scores: np.ndarray, moves: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability that each line is good, and the expected number of each move."""
-    ahead, behind = np.zeros(len(scores)), np.zeros(len(scores))
-    last = None
-    for n, at in runs.forward():
-        ahead[at] = scores[at]
-        if last is not None:
-            x = ahead[last[:n]]
-            ahead[at] += np.logaddexp(moves[0, 1], moves[1, 1] + x) - np.logaddexp(moves[0, 0], moves[1, 0] + x)
-        last = at
-    expected = np.zeros((2, 2))
-    for n, at, more in runs.backward():
-        here = at[more]
-        x = scores[here + 1] + behind[here + 1]
-        behind[here] = np.logaddexp(moves[1, 0], moves[1, 1] + x) - np.logaddexp(moves[0, 0], moves[0, 1] + x)
-        joint = np.stack([np.full(len(here), moves[0, 0]), moves[0, 1] + x, moves[1, 0] + ahead[here], moves[1, 1] + ahead[here] + x])
-        joint = np.exp(joint - joint.max(axis=0)) if len(here) else joint
-        expected += (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
-    return 1 / (1 + np.exp(-np.clip(ahead + behind, -50, 50))), expected
+    ahead = _carried(scores, moves, offsets)
+    behind = _carried(scores[::-1], moves.T, len(scores) - offsets[::-1])[::-1]
+    inner = np.ones(len(scores), bool)
+    inner[offsets[1:] - 1] = False
+    here = np.flatnonzero(inner)
+    x, y = ahead[here], behind[here + 1]
+    joint = np.stack([np.full(len(here), moves[0, 0]), moves[0, 1] + y, moves[1, 0] + x, moves[1, 1] + x + y])
+    joint = np.exp(joint - joint.max(axis=0))
+    return (1 / (1 + np.exp(-np.clip(ahead + behind - scores, -50, 50))),
+            (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2))
 
 
 def _document_scores(features: np.ndarray, offsets: np.ndarray, length: np.ndarray, field: LineField) -> np.ndarray:
     scores = features @ field.weights
-    start, size, low, high = windows(offsets, core=512, margin=16)
-    # Windows overlap, so each gets its own copy of its lines.
-    items = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-    good, _ = _marginals(scores[items], field.moves, Sequences(np.cumsum(size) - size, size))
-    core = (items >= np.repeat(low, size)) & (items < np.repeat(high, size))
+    good, _ = _marginals(scores, field.moves, offsets)
     weight = length + 1.0
-    mean = np.add.reduceat(good[core] * weight, offsets[:-1]) / np.add.reduceat(weight, offsets[:-1])
+    mean = np.add.reduceat(good * weight, offsets[:-1]) / np.add.reduceat(weight, offsets[:-1])
     mean = np.clip(mean, 1e-6, 1 - 1e-6)
     return 1 / (1 + np.exp(-(field.slope * np.log(mean / (1 - mean)) + field.shift)))
 
@@ -112,11 +123,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     sizes = np.diff(offsets)
     target = np.repeat(labels_of, sizes)
     pairs = np.array([[((1 - labels_of) * (sizes - 1)).sum(), 0], [0, (labels_of * (sizes - 1)).sum()]])
-    runs = Sequences(offsets[:-1], sizes)
     values = np.zeros(features.shape[1] + 4)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, rounds + 1):  # Adam on the penalised likelihood
-        good, expected = _marginals(features @ values[:-4], values[-4:].reshape(2, 2), runs)
+        good, expected = _marginals(features @ values[:-4], values[-4:].reshape(2, 2), offsets)
         slope = np.concatenate([(target - good) @ features, (pairs - expected).ravel()]) / len(target) - 1e-3 * values
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         values += 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)

@@ -32,17 +32,9 @@ class Sequences:
             yield n, self.starts[:n] + step, self.lengths[:n] > step + 1
 
 
-def windows(offsets: np.ndarray, core: int, margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut sequences into windows of `core` items with up to `margin` items of context at both sides.
-
-    Returns each window's start, length, and the start and end of its core; all
-    positions refer to the items of all sequences together.
-    """
-    lengths = np.diff(offsets)
-    parts = -(-lengths // core)
-    first = np.repeat(offsets[:-1], parts)
-    number = np.arange(len(first)) - np.repeat(np.cumsum(parts) - parts, parts)
-    low, end = first + number * core, np.repeat(offsets[1:], parts)
-    high = np.minimum(low + core, end)
-    start = np.maximum(first, low - margin)
-    return start, np.minimum(high + margin, end) - start, low, high
+def blocks(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut sequences into blocks of at most `size` items: their starts, lengths, and whether each continues the one before it."""
+    parts = -(-np.diff(offsets) // size)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    start = np.repeat(offsets[:-1], parts) + number * size
+    return start, np.minimum(size, np.repeat(offsets[1:], parts) - start), number > 0
