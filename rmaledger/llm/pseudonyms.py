@@ -20,6 +20,8 @@ _CARD = (r"(?:(?:\d{4}[ .:/-]){3}\d{4}(?:[ .:/-]\d{3,4}(?![ .:/-]?\d))?"
          r"|\d{4}[ .:/-]\d{6}[ .:/-]\d{4,5}|\d{13,19})(?!\w)")
 _PHONE = r"(?:(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4})(?!\w)"
 _PERSON = r"(?:\d{3}-\d\d-|\d{3} \d\d )\d{4}(?!\w)"
+# What payment cards begin with; years and most other numbers in groups of four don't.
+_ISSUER = r"(?:[3-6]|2[2-7])"
 # Values with a format of their own; a run of digits ends before them.
 _OWN = rf"(?<![\w.])(?:{_ADDRESS}|{_DATE}|{_TIME}|{_CARD}|{_PHONE}|{_PERSON})"
 _NEXT = rf"(?:[ .-](?!{_OWN}))?\d"
@@ -84,7 +86,10 @@ def _laid_out(digits: Column, like: Column) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of PATTERN; a number that isn't a valid card, phone, date or address stays."""
+    """The pseudonym of one match of PATTERN.
+
+    Only numbers with the format of a card, phone, personal number, date or
+    address change.  Years, scores, prices and book numbers stay."""
     digits = F.regexp_replace(value, r"\D", "")
     length = F.length(digits)
     letters = F.translate(_digest(key, F.lower(value)), "0123456789abcdef", "abcdefghijklmnop")
@@ -104,6 +109,10 @@ def pseudonym(value: Column, key: str) -> Column:
     def valid(card: Column) -> Column:
         return F.pmod(luhn_sum(card), F.lit(10)) == 0
 
+    # A number without separators may be any card's, unless it is a book number.
+    card_like = value.rlike(r"^(?!97[89]\d{10}$)\d{13,19}$") | value.rlike(f"^(?={_ISSUER}){_CARD}$")
+    phone_like = value.startswith("+") | value.rlike(rf"^(?:{_PHONE}|\(0\d{{1,3}}\)[ .-]?\d[\d .-]+)$")
+
     return (F.when(value.contains("@"), F.concat(F.substring(letters, F.lit(1), F.least(F.length(name), F.lit(24))), F.lit("@"),
                                                  F.substring_index(value, "@", -1)))
             .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))))
@@ -114,15 +123,15 @@ def pseudonym(value: Column, key: str) -> Column:
                   .when(value.rlike("^[0-9]{4}/"), F.date_format(new_day, "yyyy/MM/dd"))
                   .when(value.contains("."), F.date_format(new_day, "dd.MM.yyyy")).otherwise(F.date_format(new_day, "dd/MM/yyyy"))).otherwise(value))
             .when(value.rlike(f"^{_TIME}$"), value)
-            .when(length.between(13, 19) & valid(digits), _laid_out(_card(digits, key), value))
+            .when(card_like & length.between(13, 19) & valid(digits), _laid_out(_card(digits, key), value))
             # A card of 16 digits before or after a shorter number.
-            .when(beside & valid(first), F.concat(_laid_out(_card(first, key), value.substr(1, 19)), value.substr(F.lit(20), F.length(value))))
-            .when(beside & valid(last), F.concat(value.substr(1, 5), _laid_out(_card(last, key), value.substr(F.lit(6), F.length(value)))))
-            .when(length.between(9, 15) & value.rlike(r"^[+(]|\d[ ().-]+\d"),
+            .when(beside & first.rlike(f"^{_ISSUER}") & valid(first), F.concat(_laid_out(_card(first, key), value.substr(1, 19)), value.substr(F.lit(20), F.length(value))))
+            .when(beside & last.rlike(f"^{_ISSUER}") & valid(last), F.concat(value.substr(1, 5), _laid_out(_card(last, key), value.substr(F.lit(6), F.length(value)))))
+            .when(length.between(9, 15) & phone_like,
                   # The last ten digits are the subscriber's; a country code stays.
                   _laid_out(F.concat(F.substring(digits, F.lit(1), F.greatest(length - 10, F.lit(0))),
                                      permute_digits(F.when(length > 10, F.substring(digits, length - 9, F.lit(10))).otherwise(digits), key)), value))
-            .when(length.between(7, 15) & value.rlike(r"^\d{3}[ -]\d{2}[ -]?\d{2,4}$"), _laid_out(permute_digits(digits, key), value))
+            .when(value.rlike(f"^{_PERSON}$"), _laid_out(permute_digits(digits, key), value))
             .otherwise(value))
 
 

@@ -75,9 +75,13 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced.
 
-    The key comes from the environment variable PSEUDONYM_KEY unless given."""
+    The key comes from the environment variable PSEUDONYM_KEY unless given.  It
+    has no default: whoever knows the key can reverse the pseudonyms."""
+    key = key or os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        raise ValueError("set PSEUDONYM_KEY to a secret key")
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY", "unset"))
+    return pseudonymise(docs, key)
 
 
 def _remainder(n: int) -> Column:
