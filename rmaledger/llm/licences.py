@@ -33,7 +33,26 @@ MORE_NOTICES = {
     "creative commons": "cc",
     "cc by": "cc",
     "the unlicense": "unlicense",
+    "mit licence": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "apache licence": "apache",
+    "general public licence": "gpl",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "common development and distribution license": "cddl",
+    "boost software license": "bsl",
+    "artistic license": "artistic",
+    "sil open font license": "ofl",
+    "zlib license": "zlib",
 }
+# Identifiers that are complete as they are, and first parts of those that a version or variant follows.
+SINGLE = frozenset(["0bsd", "beerware", "curl", "gpl", "icu", "isc", "lgpl", "libpng", "mit", "ncsa", "ntp", "openssl", "postgresql",
+                    "ruby", "sleepycat", "unlicense", "vim", "wtfpl", "x11", "xnet", "zlib"])
+VERSIONED = frozenset(["afl", "agpl", "apache", "apsl", "artistic", "blueoak", "bsd", "bsl", "cc", "cc0", "cddl", "cecill", "cpl", "ecl",
+                       "efl", "epl", "eupl", "gfdl", "gpl", "lgpl", "licenseref", "lppl", "mit", "mpl", "ms", "mulanpsl", "ofl", "osl",
+                       "php", "psf", "python", "upl", "w3c", "zpl"])
 # Labels of licences that allow use in closed products.
 PERMISSIVE = frozenset(["mit", "apache", "bsd", "isc", "unlicense", "cc0", "zlib", "0bsd"])
 TAG = "spdx license identifier"
@@ -91,13 +110,15 @@ def evaluate(expression: str, accepted: frozenset[str] = frozenset()) -> tuple[f
             stack.append((left, fit) if part == "with" else
                          (left | right, fit or fits if part == "or" else fit and fits))
         else:
-            stack.append((frozenset([family(part)]), family(part) in accepted))
+            label = family(part)
+            stack.append((frozenset([label] if label else []), label in accepted))
     return stack[0] if stack else (frozenset(), False)
 
 
 def family(identifier: str) -> str:
-    """The label of an identifier: its first part, as in gpl for GPL-2.0-only."""
-    return identifier.lower().split("-")[0].rstrip("+")
+    """The label of an identifier: its first part, as in gpl for GPL-2.0-only; empty for words that are no identifier."""
+    first, _, rest = identifier.lower().rstrip("+").partition("-")
+    return first if first in (VERSIONED if rest else SINGLE) else ""
 
 
 @functools.lru_cache(maxsize=4)
@@ -123,14 +144,15 @@ def scan(text: str, notices: tuple[tuple[str, str, bool], ...]) -> tuple:
         if counts:
             base.add(label)
             found.append(end - length)
-    permissive = labels <= PERMISSIVE if labels else None
+    permissive, certain = labels <= PERMISSIVE if labels else None, False
     for tag in _TAG.finditer(text) if tagged else ():
         named, fits = evaluate(tag[1], PERMISSIVE)
         if named:
             labels |= named
+            certain = True
             permissive = fits and permissive is not False
     starts = [stream.count(" ", 0, at) for at in (min(found), max(found))] if found else [None, None]
-    score = 0.0 if not labels else 1.0 if tagged else 0.5 + 0.5 * len(base) / len(labels)
+    score = 0.0 if not labels else 1.0 if certain else 0.5 + 0.5 * len(base) / len(labels)
     return len(words), len(found), *starts, ",".join(sorted(base)), ",".join(sorted(labels)), score, permissive
 
 
@@ -145,8 +167,8 @@ def licence_column(text: Column, notices: dict[str, str] = NOTICES, more: dict[s
     a-z.  n_base counts the places where the words of a phrase of `notices`
     stand consecutively; first_word and last_word are the smallest and largest
     of their first words, counted from 0.  Labels also come from the phrases of
-    `more` and from identifier tags.  The score is 0 without a licence, 1 with a
-    tag, otherwise higher the more of the labels stem from `notices`.
+    `more` and from known identifiers after tags.  The score is 0 without a licence, 1 with such
+    an identifier, otherwise higher the more of the labels stem from `notices`.
     `permissive` tells whether permissive licences satisfy all that was found,
     and is null where nothing was.  Null texts count as empty.
     """
