@@ -31,23 +31,25 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     """(conv, window, text, repeated, loss): one row per training text.
 
     A text holds the first turn, if its role is system, up to `history_turns`
-    earlier turns of at most `history` tokens, and new turns of at most
-    `budget - history` tokens, or a single longer one.  A token counts as four
-    bytes.  `repeated` tells how many turns at the beginning also stand in an
+    earlier turns of at most `history` tokens, and new turns that fill what is
+    left of `budget`, or a single longer one.  A token counts as four bytes of
+    text, and a turn's marks as four tokens.  `repeated` tells how many turns at the beginning also stand in an
     earlier text; `loss` has the start and length, in characters, of each
     target.  Turns are ordered by turn, then role, then text; null roles and
     texts are empty.  Turns with a null conversation form one conversation.
     """
-    room = budget - history
     t = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"),
                      F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("body"))
     order = Window.partitionBy("conv").orderBy("turn", "role", "body")
     t = t.withColumn("pos", F.row_number().over(order)).withColumn("system", (F.col("pos") == 1) & (F.col("role") == "system"))
-    t = t.withColumn("size", F.when(F.col("system"), 0).otherwise(F.ceil(F.octet_length("body") / 4) + 4))
+    t = t.withColumn("size", F.ceil(F.octet_length("body") / 4) + 4)
+    # The system turn is repeated in every text, so it takes its room from each.
+    room = F.greatest(F.lit(budget - history) - F.first(F.when(F.col("system"), F.col("size")).otherwise(0)).over(order), F.lit(1))
+    t = t.withColumn("room", room).withColumn("size", F.when(F.col("system"), 0).otherwise(F.col("size")))
     t = t.withColumn("end", F.sum("size").over(order)).withColumn("start", F.col("end") - F.col("size"))
-    # Turns that lie within one stretch of `room` tokens share a span; one that crosses into the next stands alone.
-    stretch = F.floor(F.col("start") / room)
-    t = t.withColumn("span", 2 * stretch + F.when(F.floor((F.col("end") - 1) / room) > stretch, 1).otherwise(0))
+    # Turns that lie within one stretch of so many tokens share a span; one that crosses into the next stands alone.
+    stretch = F.floor(F.col("start") / F.col("room"))
+    t = t.withColumn("span", 2 * stretch + F.when(F.floor((F.col("end") - 1) / F.col("room")) > stretch, 1).otherwise(0))
     t = t.withColumn("span", F.when(F.col("system"), F.coalesce(F.lead("span").over(order), "span")).otherwise(F.col("span")))
     t = t.withColumn("opens", F.coalesce(F.lag("span").over(order) != F.col("span"), F.lit(True)))
     piece = F.struct("pos", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)).alias("head"),

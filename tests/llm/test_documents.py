@@ -87,6 +87,25 @@ def test_long_licence_expressions():
     assert licences.scan(f"{long} */ SPDX-License-Identifier: BSD-3-Clause", notices)[5] == "bsd,isc,mit,zlib"
 
 
+def test_only_known_licences_follow_a_tag():
+    patterns = (("mit license", "mit", True), (licences.TAG, licences.TAG, False))
+    for text, labels, score in [("see the file COPYING", "", 0.0), ("Apache", "", 0.0), ("Apache-2.0", "apache", 1.0), ("GPL-2.0+ WITH Bison-exception-2.2", "gpl", 1.0),
+                                ("Foo-1.0 OR MIT", "mit", 1.0), ("see below. MIT license", "mit", 1.0)]:
+        assert licences.scan(f"SPDX-License-Identifier: {text}", patterns)[5:7] == (labels, score)
+
+
+def test_licence_places_equal_a_plain_search():
+    pick = random.Random(3)
+    notices = tuple((p, label, True) for p, label in licences.NOTICES.items())
+    for _ in range(300):
+        text = "".join(pick.choice(["MIT", "license", "General", "public", "apache", "é", "x"]) + pick.choice([" ", "\n", ", ", "-", ""]) for _ in range(30))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        at = [(k, label) for p, label, _ in notices for k in range(len(words)) if words[k:k + len(p.split())] == p.split()]
+        starts = [k for k, _ in at]
+        assert licences.scan(text, notices)[:5] == (len(words), len(at), min(starts, default=None), max(starts, default=None),
+                                                    ",".join(sorted({label for _, label in at})))
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made-up numbers.
     values = ["4111 1111 1111 1111", "4111111111111111", "4111111111111112", "2001-02-28", "2001-02-30", "10.0.0.1", "v 2.0", None]
@@ -116,6 +135,19 @@ def test_pseudonyms_of_values_side_by_side(spark):
     assert got[len(alone):] == ["".join(new.get(part, part) for part in r) for r in rows]
 
 
+def test_ordinary_numbers_stay(spark):
+    texts = ["years 1990 1995 2000", "years 1990 1995 2000 2005", "1990 1995 2000 2006", "scores 12 34 56 78 90", "ISBN 978-3-16-148410-0", "ISBN 9783161484100",
+             "1,299.00 and 12.50", "total 100 200 300 400", "(12) 345 678 901", "v 1.22.333", "3 17 28 36 41 49", "100 20 30", "2019-2023", "pages 120-135 140-150"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    assert [(r.text, r.n_replaced) for r in pseudonyms.pseudonymise(docs, "key").collect()] == [(t, 0) for t in texts]
+
+
+def test_pseudonyms_need_a_key(spark, monkeypatch, small_dir):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    with pytest.raises(ValueError, match="secret key"):
+        queries.pseudonymous_documents(spark, small_dir)
+
+
 def test_leaks_verbatim_paraphrased_and_clean(spark):
     item, other = _words(5, 40), _words(6, 400)
     loose = [w if k % 4 or k > 33 else "new" for k, w in enumerate(item)]

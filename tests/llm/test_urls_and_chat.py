@@ -36,3 +36,12 @@ def test_conversations_read_back(spark, budget):
         digest = [hashlib.sha256(s.encode()).hexdigest() for s in (
             "".join(f"{r}\n{x}\n" for _, r, x in said), "".join(x for _, r, x in said if r == "assistant"))]
         assert got[conv] == (len(said), *digest)
+
+
+def test_texts_stay_within_the_budget(spark):
+    # Made-up turns; the system turn takes half of the budget, and none of the others fills what it leaves.
+    turns = [(1, 0, "system", "s" * 2000), *((1, k, "user" if k % 2 else "assistant", "t" * (37 * k % 400)) for k in range(1, 60))]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    texts = [r.text for r in format_conversations(table, budget=1000, history=200).collect()]
+    spent = [sum(-(-len(turn.split("<|text|>")[1]) // 4) + 4 for turn in text.split("<|end|>")[:-1]) for text in texts]
+    assert len(texts) > 3 and max(spent) <= 1000
