@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import detail as _detail
 from .operators import postings as _postings
 from .operators import reconciliation as _recon
+from .plans import followup as _followup
 from .plans import ledger as _ledger
 from .plans import reasons as _reasons
 from .plans import reports as _reports
@@ -278,6 +279,22 @@ def period_balance_history(spark: SparkSession, location: str) -> DataFrame:
     return _tracing.period_balance_history(_t(spark, location))
 
 
+def propose_memo_links(spark: SparkSession, location: str) -> DataFrame:
+    return _followup.propose_memo_links(_t(spark, location))
+
+
+def returns_awaiting_credit(spark: SparkSession, location: str) -> DataFrame:
+    return _followup.returns_awaiting_credit(_t(spark, location))
+
+
+def return_margin(spark: SparkSession, location: str) -> DataFrame:
+    return _followup.return_margin(_t(spark, location))
+
+
+def out_of_tolerance_causes(spark: SparkSession, location: str) -> DataFrame:
+    return _followup.out_of_tolerance_causes(_t(spark, location))
+
+
 def return_reason_classifier(spark: SparkSession, location: str) -> DataFrame:
     return _reasons.return_reason_classifier(_t(spark, location))
 

@@ -28,22 +28,22 @@ OUTCOMES = ("no memo", "no credit memo", "no memo line", "no return header", "no
             "no posting", "posted")
 
 
-def _month(c: str) -> Column:
+def month_start(c: str) -> Column:
     return F.trunc(F.to_date(F.col(c)), "month")
 
 
-def _total(c: str | Column) -> Column:
+def money_total(c: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL)
 
 
-def _memo_postings(t: Tables) -> DataFrame:
+def memo_postings(t: Tables) -> DataFrame:
     """Receivables postings of credit memos, with the memo's key."""
     gl = t["gl_posting"].where((F.col("source") == RECEIVABLES) & (F.col("document_type") == CREDIT_MEMO))
     return gl.select("company", F.col("entity").alias("branch"), F.col("document_id").alias("memo_id"),
                      "account", "debit", "credit")
 
 
-def _stock_origins(t: Tables) -> DataFrame:
+def stock_origins(t: Tables) -> DataFrame:
     """Stock-return postings with the return line that they name."""
     return inventory_postings(t).select(
         F.col("origin_company").alias("company"), F.col("origin_entity").alias("branch"),
@@ -59,13 +59,13 @@ def credit_memo_match(t: Tables) -> DataFrame:
     summed up before the shuffle.
     """
     lines = t["return_line"].where(F.col("memo_id").isNotNull())
-    stock = lines.select(*RETURN_LINE, "memo_id").join(_stock_origins(t), RETURN_LINE)
+    stock = lines.select(*RETURN_LINE, "memo_id").join(stock_origins(t), RETURN_LINE)
     parts = [
         t["memo_header"].where(F.col("memo_type") == CREDIT_MEMO).select(
             *MEMO, "memo_amount", F.lit(True).alias("is_memo")),
         lines.select(*MEMO, F.col("credit").alias("returned")),
         adjustments_by_line(t).where(F.col("memo_type") == CREDIT_MEMO).select(*MEMO, "total_adjustment"),
-        _memo_postings(t).select(*MEMO, "debit", "credit"),
+        memo_postings(t).select(*MEMO, "debit", "credit"),
         stock.select(*MEMO, "stock_amount"),
     ]
     stacked = parts[0]
@@ -73,9 +73,9 @@ def credit_memo_match(t: Tables) -> DataFrame:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     sums = stacked.groupBy(*MEMO).agg(
         F.max("is_memo").alias("is_memo"), F.max("memo_amount").alias("memo_amount"),
-        _total("returned").alias("returned_credit"), _total("total_adjustment").alias("adjustment_total"),
-        _total("debit").alias("posted_debit"), _total("credit").alias("posted_credit"),
-        _total("stock_amount").alias("stock_amount"))
+        money_total("returned").alias("returned_credit"), money_total("total_adjustment").alias("adjustment_total"),
+        money_total("debit").alias("posted_debit"), money_total("credit").alias("posted_credit"),
+        money_total("stock_amount").alias("stock_amount"))
     return sums.where("is_memo").drop("is_memo").withColumn(
         "difference", F.col("posted_debit") - (F.col("returned_credit") + F.col("adjustment_total")))
 
@@ -100,7 +100,7 @@ def return_line_ledger_coverage(t: Tables) -> DataFrame:
               .join(memo_lines.drop("memo_line_no").distinct(), [*MEMO, "product_id"], "left"))
     memos = credit_memo_keys(t).distinct().withColumn("memo_found", F.lit(True))
     headers = t["return_header"].select(*RETURN_KEY).distinct().withColumn("header_found", F.lit(True))
-    posted = (_memo_postings(t).select(*MEMO, F.col("account").alias("gl_account")).distinct()
+    posted = (memo_postings(t).select(*MEMO, F.col("account").alias("gl_account")).distinct()
               .withColumn("posting_found", F.lit(True)))
     linked = (tied.unionByName(untied).join(memos, MEMO, "left").join(headers, RETURN_KEY, "left")
               .withColumn("gl_account", derive_gl_account("shippable", "sales_template", "service_template", "segment"))
@@ -112,7 +112,7 @@ def return_line_ledger_coverage(t: Tables) -> DataFrame:
     reached = linked.groupBy(*RETURN_LINE).agg(F.max("credit").alias("credit"), F.max(step).alias("step"))
     reached = reached.unionByName(lines.where(F.col("memo_id").isNull()).select(
         *RETURN_LINE, "credit", F.lit(0).alias("step")))
-    stocked = _stock_origins(t).select(*RETURN_LINE).distinct().withColumn("stocked", F.lit(True))
+    stocked = stock_origins(t).select(*RETURN_LINE).distinct().withColumn("stocked", F.lit(True))
     return reached.join(stocked, RETURN_LINE, "left").select(
         *RETURN_LINE, "credit",
         F.element_at(F.array(*map(F.lit, OUTCOMES)), F.col("step") + 1).alias("outcome"),
@@ -129,13 +129,13 @@ def ledger_by_period(t: Tables) -> DataFrame:
     debit = F.col("amount_side") == "debit"
     rows = return_ledger(t).select(
         F.col("gl_company").alias("company"), F.col("gl_account").alias("account"),
-        _month("transaction_at").alias("month"), F.col("row_type").alias("type"), "subpost", "sequence",
+        month_start("transaction_at").alias("month"), F.col("row_type").alias("type"), "subpost", "sequence",
         F.when(debit, F.col("amount")).alias("debit"), F.when(~debit, F.col("amount")).alias("credit"))
     postings = rows.groupBy(*key, "subpost", "sequence").agg(
         F.count(F.lit(1)).alias("n"), F.sum("debit").alias("debits"), F.sum("credit").alias("credits"),
         F.coalesce(F.max("debit"), F.negative(F.max("credit"))).alias("net"))
     return postings.groupBy(*key).agg(
-        F.sum("n").alias("row_count"), _total("debits").alias("debit_total"), _total("credits").alias("credit_total"),
+        F.sum("n").alias("row_count"), money_total("debits").alias("debit_total"), money_total("credits").alias("credit_total"),
         F.count(F.lit(1)).alias("posting_count"), F.sum("net").cast("decimal(30,4)").alias("posting_net"))
 
 
@@ -146,9 +146,9 @@ def period_balance_history(t: Tables) -> DataFrame:
     few, not over postings.
     """
     gl = t["gl_posting"].where(F.col("posted_at").isNotNull() & F.col("created_at").isNotNull())
-    entered = gl.groupBy("company", "account", _month("posted_at").alias("month"),
-                         _month("created_at").alias("entry_month")).agg(
-        F.count(F.lit(1)).alias("row_count"), (_total("debit") - _total("credit")).alias("change"))
+    entered = gl.groupBy("company", "account", month_start("posted_at").alias("month"),
+                         month_start("created_at").alias("entry_month")).agg(
+        F.count(F.lit(1)).alias("row_count"), (money_total("debit") - money_total("credit")).alias("change"))
     so_far = Window.partitionBy("company", "account", "month").orderBy("entry_month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return entered.withColumn("balance", F.sum("change").over(so_far).cast("decimal(38,4)"))
