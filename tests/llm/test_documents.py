@@ -184,6 +184,19 @@ def test_leaks_that_a_third_of_the_documents_hold(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, bench).collect()} == {(k, 0) for k in range(0, 300, 3)}
 
 
+@pytest.mark.parametrize("replaced", [0.2, 0.3])
+def test_paraphrased_leaks(spark, replaced):
+    """At least nine of ten items are found with words replaced at random, and no others."""
+    items, around, pick = _passages(15, 300), _passages(16, 900), random.Random(17)
+    words = [w for part in around for w in part]
+    loose = [[pick.choice(words) if pick.random() < replaced else w for w in item] for item in items]
+    rows = [around[3 * k] + text + around[3 * k + 1] for k, text in enumerate(loose)] + around[2::3]
+    docs = spark.createDataFrame([(k, " ".join(r)) for k, r in enumerate(rows)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, bench).collect()}
+    assert all(a == b for a, b in found) and len(found) >= 0.9 * len(items)
+
+
 def test_short_leaks_only_in_a_row(spark):
     item, other = _words(12, 5), _words(13, 90)
     rows = [other[:61] + item + other[61:], other[:30] + item[:3] + ["new"] + item[3:] + other, item[:2] + ["(", "..."] + item[2:], item[::-1], item[:1] * 4, item]
