@@ -194,6 +194,9 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, reach: f
     weights = np.maximum(0.1, np.log((total + 1) / (counts + 1)))
 
     rarer = [c[weights[c] >= np.median(weights[c])] for c in coded]
+    # No match lacks more of the rarer words than this leaves; most candidates do.
+    marks = [frozenset(c.tolist()) for c in rarer]
+    fewest = [len(m) - max((1 - part_share) * len(r), (1 - same) * len(c)) - 1e-9 for m, r, c in zip(marks, rarer, coded)]
 
     # Long items are compared by passages of a window's length.
     parts = [(k, c[s:s + 2 * BLOCK]) for k, c in enumerate(coded) if len(c) >= least_words
@@ -221,6 +224,8 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, reach: f
 
     def _share(item: int, region: np.ndarray) -> float:
         """The share of the item's words that the region holds in order, 0 if that is no match."""
+        if len(marks[item].intersection(region.tolist())) < fewest[item]:
+            return 0.0
         target = coded[item]
         share = common_length(target, region) / len(target)
         if share >= same:
