@@ -11,7 +11,7 @@ together:
 3. the ledger rows of these postings are worked out anew from the tables cut
    down to them;
 4. old and new rows are compared, and the differences appended to the audit;
-5. the months that changed are overwritten in the stored ledger.
+5. the new rows are added to the stored ledger, where they replace the old.
 
 Every step writes a folder of its batch and is skipped or repeated as a whole,
 so a run that stops anywhere goes on without losing or repeating a change.
@@ -34,12 +34,10 @@ from ..plans.runs import stage_done, stored_stage
 from ..plans.stages import temporary_stages, write_stage
 from ..sources import KEYS, SCHEMAS, Tables
 from .ledger_refresh import (
-    MEMO, PERIOD, POSTING_KEY, RETURN_LINE, affected_keys, affected_postings, affected_tables, overwrite_months,
-    rebuilt_months, stored_ledger, with_period,
+    MEMO, POSTING_KEY, RETURN, affected_keys, affected_postings, affected_tables, store_rows, stored_ledger,
 )
 from .postings import DEFAULT_MAX_FILES, stream_path
 
-RETURN = ["company", "branch", "return_id"]
 BATCH = "batch_no"
 _NUMBER = T.StructField(BATCH, T.LongType())
 
@@ -113,15 +111,17 @@ class LedgerState:
 
             def build(name=name, feed=feed, rows=rows, keys=keys) -> DataFrame:
                 new = self._inbox(feed).where(f"{BATCH} <= {batch} and ({rows})").select(*SCHEMAS[name].names)
-                return new.dropDuplicates(keys).join(before.raw(name).select(*keys), keys, "left_anti").select(*SCHEMAS[name].names)
+                new = write_stage(self.spark, new.dropDuplicates(keys), "arrived")
+                # The stored table is searched for the few new keys, so it isn't shuffled.
+                present = write_stage(self.spark, before.raw(name).select(*keys).join(new.select(*keys), keys, "left_semi"), "present_keys")
+                return new.join(present, keys, "left_anti").select(*SCHEMAS[name].names)
             added[name] = stored_stage(self.spark, os.path.join(self._folder("added", batch), name), build)
         return added
 
     def start(self) -> None:
         """The ledger of the tables alone."""
         if not self.done(0):
-            staging = self._folder("months", 0)
-            stored_stage(self.spark, staging, lambda: with_period(return_ledger(self.tables)))
+            store_rows(self.ledger, 0, return_ledger(self.tables))
             self._finish(0)
 
     def apply(self, batch: int, earlier: list[int]) -> None:
@@ -129,22 +129,22 @@ class LedgerState:
         spark, before = self.spark, self._with_rows(earlier)
         added = self._add(before, batch)
         after = self._with_rows([*earlier, batch])
-        months, changes = self._folder("months", batch), self._folder("changes", batch)
-        if not (stage_done(spark, months) and stage_done(spark, changes)):
-            lines = after.raw("return_line")
-            # A late header concerns all lines of its return.
-            late = lines.join(added["return_header"].select(*RETURN), RETURN, "left_semi").select(*lines.columns)
-            memos, named = affected_keys(added["gl_posting"], added["return_line"].unionByName(late))
-            memos = memos.union(added["memo_header"].select(*MEMO)).union(added["memo_line"].select(*MEMO)).distinct()
-            affected = write_stage(spark, affected_postings(after.raw("gl_posting"), memos, named), "affected_postings")
-            fresh = write_stage(spark, with_period(return_ledger(affected_tables(after, affected, lines))), "fresh_ledger_rows")
-            keys, old = affected.select(*POSTING_KEY).distinct(), stored_ledger(spark, self.ledger)
-            stored_stage(spark, changes, lambda: ledger_changes(old.join(keys, POSTING_KEY, "left_semi"), fresh))
-            stored_stage(spark, months, lambda: rebuilt_months(old, keys, fresh))
+        lines = after.raw("return_line")
+        # A late header concerns all lines of its return.
+        late = lines.join(added["return_header"].select(*RETURN), RETURN, "left_semi").select(*lines.columns)
+        memos, named = affected_keys(added["gl_posting"], added["return_line"].unionByName(late))
+        memos = memos.union(added["memo_header"].select(*MEMO)).union(added["memo_line"].select(*MEMO)).distinct()
+        # Stored keys have a known size; where they are few, the stored tables needn't be shuffled to find their rows.
+        memos, named = write_stage(spark, memos, "affected_memos"), write_stage(spark, named, "affected_lines")
+        affected = write_stage(spark, affected_postings(after.raw("gl_posting"), memos, named), "affected_postings")
+        fresh = write_stage(spark, return_ledger(affected_tables(after, affected, lines)), "fresh_ledger_rows")
+        keys = write_stage(spark, affected.select(*POSTING_KEY).distinct(), "affected_keys")
+        old = stored_ledger(spark, self.ledger, batch).join(keys, POSTING_KEY, "left_semi")
+        stored_stage(spark, self._folder("changes", batch), lambda: ledger_changes(old, fresh))
+        store_rows(self.ledger, batch, fresh, keys)
         self._finish(batch)
 
     def _finish(self, batch: int) -> None:
-        overwrite_months(self.spark, self._folder("months", batch), self.ledger)
         self.spark.range(1).write.mode("overwrite").parquet(self._folder("applied", batch))
 
     def audit(self, batches: list[int]) -> DataFrame:
