@@ -37,12 +37,8 @@ ACCOUNT = [*MEMO, "gl_account"]
 # The order of a posting's rows; `line_amount` is credit plus settled allowance.
 ROW_ORDER = ["line_amount", "return_id", "return_line_no", "row_type", "memo_line_no", "product_id"]
 # What a posting's row tells about its detail line.
-LINE_COLUMNS = [
-    "row_type", "memo_line_no", "product_id", "return_id", "return_line_no", "lot_id", "sales_type_id", "reason",
-    "line_credit", "settled", "return_qty", "return_uom", "return_stock_qty", "stock_uom", "return_fill_qty", "fill_uom",
-    "memo_stock_qty", "memo_stock_uom", "memo_fill_qty", "memo_fill_uom", "billing_customer_id", "return_warehouse",
-    "ship_warehouse", "ordering_customer_id", "receiving_customer_id", "sales_order_id", "sales_order_line_no",
-]
+LINE_COLUMNS = ["row_type", "memo_line_no", "product_id", "return_id", "return_line_no", "line_credit", "settled",
+                "memo_stock_qty", "memo_stock_uom", "memo_fill_qty", "memo_fill_uom"]
 
 
 def allocated_detail(t: Tables, detail: DataFrame | None = None) -> DataFrame:
@@ -101,25 +97,29 @@ def posting_matches(t: Tables, allocated: DataFrame | None = None, fan_out_retur
     zero or negative are never flagged.
     """
     detail = account_detail(allocated_detail(t) if allocated is None else allocated)
-    memos = detail.select(*MEMO).distinct()
+    sums = detail.groupBy(*ACCOUNT).agg(
+        F.count(F.lit(1)).alias("detail_rows"), F.sum("line_amount").alias("sum"),
+        last_by([*ROW_ORDER, F.struct(*LINE_COLUMNS).alias("line")]).alias("last"))
+    # A memo has few accounts; with all of them in one row, postings are shuffled once, by memo.
+    account = F.when(F.col("gl_account").isNotNull(), F.struct("gl_account", F.struct("detail_rows", "sum", "last.line")))
+    memos = sums.groupBy(*MEMO).agg(F.map_from_entries(F.collect_list(account)).alias("_accounts"))
     one = F.lit(1).cast("bigint")
     if fan_out_returns:
         bridge = bridge_fan_out(t).toDF("gl_company", "gl_entity", "gl_document_id", "_returns")
         copies = F.when(F.col("document_type_code") == CREDIT_MEMO, F.coalesce("_returns", one)).otherwise(one)
-        memos = memos.join(bridge, ["gl_company", "gl_entity", "gl_document_id"], "left").select(*MEMO, copies.alias("fan_out"))
+        memos = memos.join(bridge, ["gl_company", "gl_entity", "gl_document_id"], "left").select(*MEMO, "_accounts", copies.alias("fan_out"))
     else:
         memos = memos.withColumn("fan_out", one)
-    sums = detail.groupBy(*ACCOUNT).agg(
-        F.count(F.lit(1)).alias("detail_rows"), F.sum("line_amount").alias("_sum"),
-        last_by([*ROW_ORDER, F.struct(*LINE_COLUMNS).alias("line")]).alias("_last"))
-    ar = fact_postings(t, t["gl_posting"].where(F.col("source") == RECEIVABLES))
-    matched = ar.join(memos, MEMO).join(sums, ACCOUNT, "left")
-    typed = F.col("detail_rows").isNotNull()
+    keys = ["company", "entity", "document_type", "document_id"]
+    ar = t["gl_posting"].where(F.col("source") == RECEIVABLES).join(memos.withColumnsRenamed(dict(zip(MEMO, keys))), keys)
+    matched = fact_postings(t, ar.withColumn("_own", F.col("_accounts")[F.col("account")]), ["fan_out", "_own"])
+    typed = F.col("_own").isNotNull()
     out = matched.withColumns({
-        "calculated_amount": round_cents(F.col("_sum") * F.col("fan_out")),
+        "detail_rows": F.col("_own.detail_rows"),
+        "calculated_amount": round_cents(F.col("_own.sum") * F.col("fan_out")),
         "gl_amount": F.when(typed, round_cents("amount")),
-        "last_line": F.col("_last.line"),
-        "last_row_number": (F.col("detail_rows") * F.col("fan_out")).cast("int")}).drop("_sum", "_last")
+        "last_line": F.col("_own.line"),
+        "last_row_number": (F.col("_own.detail_rows") * F.col("fan_out")).cast("int")}).drop("_own")
     difference = F.col("gl_amount") - F.col("calculated_amount")
     flagged = ((F.col("gl_amount") != F.col("calculated_amount")) & (F.col("gl_amount") > F.lit(0))
                & (F.abs(difference) >= F.lit(tolerance) * F.col("gl_amount")))
@@ -168,11 +168,11 @@ def non_revenue_rows(m: Matches) -> DataFrame:
 def out_of_tolerance_rows(m: Matches) -> DataFrame:
     """Row type 5: one row per flagged posting, its last detail row.
 
-    The row keeps that line's keys and quantities; credit, adjustment and
-    reason are cleared.
+    The row keeps that line's keys and quantities; credit and adjustment are
+    cleared.
     """
     last = m.postings.where("flagged").withColumns({"gl_row_number": F.col("last_row_number"), "fan_copy": F.col("fan_out")})
-    cleared = {"line_credit": F.lit(None).cast(CENTS), "settled": F.lit(None).cast(CENTS), "reason": F.lit(None).cast("string")}
+    cleared = {"line_credit": F.lit(None).cast(CENTS), "settled": F.lit(None).cast(CENTS)}
     return _typed(last.select("*", "last_line.*").drop("last_line").withColumns(cleared), F.lit(5), F.col("amount"))
 
 

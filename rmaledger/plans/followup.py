@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import typed_null
 from ..operators.detail import (
-    CREDIT_MEMO, RETURN_KEY, adjustments_by_line, credit_memo_lines, lot_context, return_detail,
+    CREDIT_MEMO, RETURN_KEY, adjustments_by_line, amount_lots, credit_memo_lines, return_detail,
 )
 from ..operators.reconciliation import ACCOUNT, ALLOCATION_GROUP, LOT_ORDER, MEMO as POSTED_MEMO, TOLERANCE, allocated_detail
 from ..sources import Tables
@@ -135,14 +134,6 @@ def returns_awaiting_credit(t: Tables) -> DataFrame:
 
 # --- what returns cost ---------------------------------------------------------
 
-def _bare_lots(t: Tables) -> DataFrame:
-    """Return lines as the detail needs them for amounts alone: customers, order lines and accounts stay NULL."""
-    headers = t.distinct("return_header", *RETURN_KEY).withColumn("header_found", F.lit(True))
-    lots = (t["return_line"].select(*RETURN_LINE, "product_id", "memo_id", "memo_line_no", F.col("credit").alias("credit_raw"))
-            .join(headers, RETURN_KEY, "left").withColumn("header_found", F.coalesce("header_found", F.lit(False))))
-    return lots.select("*", *(typed_null(f.dataType).alias(f.name) for f in lot_context(t).schema if f.name not in lots.columns))
-
-
 def return_margin(t: Tables) -> DataFrame:
     """Credit and allowances granted against the stock value recovered, with subtotals.
 
@@ -152,7 +143,7 @@ def return_margin(t: Tables) -> DataFrame:
     """
     used = dict.fromkeys([*(c for c in ALLOCATION_GROUP if c != "group_line"), "memo_line_no", "total_adjustment", "credit", *LOT_ORDER])
     # Allocation reads the detail three times.
-    detail = write_stage(t.spark, return_detail(t, _bare_lots(t)).select(*used), "return_detail")
+    detail = write_stage(t.spark, return_detail(t, amount_lots(t)).select(*used), "return_detail")
     parts = [
         t["return_line"].select(*RETURN_LINE, "product_id", "credit", F.lit(1).alias("line")),
         allocated_detail(t, detail).where("return_id is not null").select(*RETURN_LINE, "settled"),

@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import UNSPECIFIED, null_default
-from ..operators.detail import lot_context, return_detail
+from ..operators.detail import AMOUNT_COLUMNS, amount_lots, lot_context, return_detail
 from ..operators.postings import fact_postings, inventory_postings
 from ..operators.reconciliation import (
     Matches, allocated_detail, classify_postings, non_revenue_rows, out_of_tolerance_rows,
     posting_matches, reconciled_rows,
 )
-from ..operators.relational import union_all
 from ..sources import Tables
 from .stages import write_stage
 
@@ -127,73 +126,77 @@ def to_fact(rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-def inventory_rows(t: Tables, context: DataFrame | None = None) -> DataFrame:
-    """Row type 3 before layout: stock-return postings joined to their return lines."""
-    posts = fact_postings(t, inventory_postings(t))
-    lots = (lot_context(t) if context is None else context).withColumnRenamed("company", "lot_company")
-    joined = posts.join(
-        lots,
-        (posts.gl_origin_company == lots.lot_company) & (posts.gl_origin_entity == lots.branch)
-        & (posts.gl_origin_document == lots.return_id)
-        & (posts.gl_origin_line == lots.return_line_no))
-    return joined.withColumns({
-        "row_type": F.lit(3),
-        "line_credit": F.col("credit_raw"),
-        "settled": F.lit(None).cast("decimal(19,2)"),
-        "memo_stock_qty": F.lit(None).cast(Q),
-        "memo_stock_uom": F.lit(None).cast("string"),
-        "memo_fill_qty": F.lit(None).cast(Q),
-        "memo_fill_uom": F.lit(None).cast("string"),
-        "gl_row_number": F.lit(None).cast("int"),
-        "rounded_gl_amount": F.lit(None).cast(Q),
-    })
-
-
-def inventory_fact(t: Tables, context: DataFrame | None = None) -> DataFrame:
-    """Row type 3 in fact layout."""
-    return to_fact(inventory_rows(t, context))
-
-
-def staged_context(t: Tables, stage: bool = True) -> DataFrame:
-    """Every return line with its lot context, stored once when `stage`.
-
-    The context joins the largest activity table to five others; storing it
-    lets the untied detail, the tied detail and the inventory rows read it
-    instead of each repeating those joins.
-    """
-    context = lot_context(t)
-    return write_stage(t.spark, context, "lot_context") if stage else context
+# What the fact table reports about a lot; the rest of a row comes from its posting and detail line.
+LOT_COLUMNS = [
+    "lot_id", "sales_type_id", "reason", "return_qty", "return_uom", "return_stock_qty", "stock_uom", "return_fill_qty",
+    "fill_uom", "billing_customer_id", "return_warehouse", "ship_warehouse", "ordering_customer_id", "receiving_customer_id",
+    "sales_order_id", "sales_order_line_no",
+]
+# The return line that a row reports on.
+LOT_KEY = ["lot_company", "lot_branch", "return_id", "return_line_no"]
+
+
+def inventory_rows(t: Tables) -> DataFrame:
+    """Row type 3 before its lot is looked up: stock-return postings with the return line they name."""
+    return fact_postings(t, inventory_postings(t)).withColumns({
+        "row_type": F.lit(3), "lot_company": F.col("gl_origin_company"), "lot_branch": F.col("gl_origin_entity"),
+        "return_id": F.col("gl_origin_document"), "return_line_no": F.col("gl_origin_line")})
+
+
+def detail_rows(rows: DataFrame) -> DataFrame:
+    """Rows of receivables postings before their lot is looked up."""
+    return rows.drop("last_line", "fan_copy", "flagged", "difference", "gl_amount", "calculated_amount").withColumns(
+        {"lot_company": F.col("gl_company"), "lot_branch": F.col("gl_entity")})
 
 
-def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True,
-                   context: DataFrame | None = None) -> Matches:
-    """Postings reconciled with the (stored) allocated detail."""
-    if context is None:
-        context = staged_context(t, stage)
-    detail = return_detail(t, context)
+def with_lots(t: Tables, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
+    """Rows in fact layout, with their lots' columns; a row whose return line doesn't exist drops out.
+
+    All rows are joined to the return lines at once, so these wide rows are
+    shuffled once.  Rows without a return line take no part in that join.
+    """
+    lots = lot_context(t) if context is None else context
+    lots = lots.select(F.col("company").alias("lot_company"), F.col("branch").alias("lot_branch"), "return_id", "return_line_no",
+                       F.col("product_id").alias("_product"), F.col("credit_raw").alias("_credit"), *LOT_COLUMNS)
+    stock = F.col("row_type") == 3
+    found = rows.where(F.col("return_id").isNotNull()).join(lots, LOT_KEY).withColumns({
+        "product_id": F.when(stock, F.col("_product")).otherwise(F.col("product_id")),
+        "line_credit": F.when(stock, F.col("_credit")).otherwise(F.col("line_credit")),
+        "reason": F.when(F.col("row_type") != 5, F.col("reason"))})
+    none = rows.where(F.col("return_id").isNull() & ~stock).withColumns(
+        {c: F.lit(None).cast(lots.schema[c].dataType) for c in LOT_COLUMNS})
+    return to_fact(found).unionByName(to_fact(none))
+
+
+def staged_detail(t: Tables, stage: bool = True) -> DataFrame:
+    """The allocated detail, stored once when `stage`."""
+    detail = return_detail(t, amount_lots(t)).select(*AMOUNT_COLUMNS)
     if stage:
         # Allocation reads the detail three times.
         detail = write_stage(t.spark, detail, "return_detail")
-    alloc = allocated_detail(t, detail)
-    if stage:
-        alloc = write_stage(t.spark, alloc, "allocated_detail")
-    matched = posting_matches(t, alloc, fan_out_returns)
+    alloc = allocated_detail(t, detail).select(*AMOUNT_COLUMNS, "settled")
+    return write_stage(t.spark, alloc, "allocated_detail") if stage else alloc
+
+
+def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True, allocated: DataFrame | None = None) -> Matches:
+    """Postings reconciled with the allocated detail, by default that of `staged_detail`."""
+    matched = posting_matches(t, staged_detail(t, stage) if allocated is None else allocated, fan_out_returns)
     return Matches(write_stage(t.spark, matched.postings, "matched_postings"), matched.detail) if stage else matched
 
 
 def non_revenue_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
     """Row type 4 in fact layout."""
-    return to_fact(non_revenue_rows(staged_matches(t, fan_out_returns)))
+    return with_lots(t, detail_rows(non_revenue_rows(staged_matches(t, fan_out_returns))))
 
 
 def out_of_tolerance_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
     """Row type 5 in fact layout."""
-    return to_fact(out_of_tolerance_rows(staged_matches(t, fan_out_returns)))
+    return with_lots(t, detail_rows(out_of_tolerance_rows(staged_matches(t, fan_out_returns))))
 
 
 def reconciled_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
     """Row types 1 and 2 in fact layout."""
-    return to_fact(reconciled_rows(staged_matches(t, fan_out_returns)))
+    return with_lots(t, detail_rows(reconciled_rows(staged_matches(t, fan_out_returns))))
 
 
 def nonzero(df: DataFrame) -> DataFrame:
@@ -202,25 +205,23 @@ def nonzero(df: DataFrame) -> DataFrame:
 
 
 def ledger_from(t: Tables, matched: Matches, include_reconciled: bool = False,
-                inventory: DataFrame | None = None) -> DataFrame:
-    """The fact table from reconciled matched postings (and inventory rows)."""
-    receivables = to_fact(classify_postings(matched, include_reconciled))
-    inv = inventory_fact(t) if inventory is None else inventory
-    return nonzero(union_all(receivables, inv))
+                inventory: DataFrame | None = None, context: DataFrame | None = None) -> DataFrame:
+    """The fact table from reconciled matched postings and inventory rows."""
+    receivables = nonzero(detail_rows(classify_postings(matched, include_reconciled)))
+    stock = nonzero(inventory_rows(t) if inventory is None else inventory)
+    return with_lots(t, receivables.unionByName(stock, allowMissingColumns=True), context)
 
 
 def return_ledger(t: Tables, include_reconciled: bool = False,
-                  fan_out_returns: bool = True, stage: bool = True) -> DataFrame:
-    """The fact table; see the module docstring.
+                  fan_out_returns: bool = True, stage: bool = True, allocated: DataFrame | None = None) -> DataFrame:
+    """The fact table; see the module docstring.  Runs over the same tables can share their `allocated` detail.
 
-    With `stage`, the lot context and then the allocated detail are written
+    With `stage`, the allocated detail and the matched postings are written
     once to the shared checkpoint folder and read back: several consumers
     read each of them, and a lost executor then recomputes from the stored
     stage rather than from the sources.
     """
-    context = staged_context(t, stage)
-    matched = staged_matches(t, fan_out_returns, stage, context)
-    return ledger_from(t, matched, include_reconciled, inventory_fact(t, context))
+    return ledger_from(t, staged_matches(t, fan_out_returns, stage, allocated), include_reconciled)
 
 
 def return_ledger_compact(t: Tables) -> DataFrame:

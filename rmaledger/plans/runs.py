@@ -8,10 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.detail import lot_context, return_detail
+from ..operators.detail import AMOUNT_COLUMNS, amount_lots, lot_context, return_detail
 from ..operators.reconciliation import Matches, account_detail, allocated_detail, posting_matches
 from ..sources import Tables, read_staged, write_staged
-from .ledger import inventory_fact, ledger_from
+from .ledger import inventory_rows, ledger_from
 
 STAGES = ("staged", "context", "detail", "allocated", "matched", "inventory", "ledger")
 
@@ -69,10 +69,10 @@ def return_ledger_resumable(spark: SparkSession, tables: Tables, run_dir: str,
     if stop_after == "context":
         return None
     # Allocation reads the detail three times.
-    detail = stored_stage(spark, os.path.join(run_dir, "detail"), lambda: return_detail(t, context))
+    detail = stored_stage(spark, os.path.join(run_dir, "detail"), lambda: return_detail(t, amount_lots(t)).select(*AMOUNT_COLUMNS))
     if stop_after == "detail":
         return None
-    allocated = stored_stage(spark, os.path.join(run_dir, "allocated"), lambda: allocated_detail(t, detail))
+    allocated = stored_stage(spark, os.path.join(run_dir, "allocated"), lambda: allocated_detail(t, detail).select(*AMOUNT_COLUMNS, "settled"))
     if stop_after == "allocated":
         return None
     matched = stored_stage(
@@ -81,11 +81,11 @@ def return_ledger_resumable(spark: SparkSession, tables: Tables, run_dir: str,
     if stop_after == "matched":
         return None
     inventory = stored_stage(spark, os.path.join(run_dir, "inventory"),
-                             lambda: inventory_fact(t, context))
+                             lambda: inventory_rows(t))
     if stop_after == "inventory":
         return None
     return stored_stage(spark, os.path.join(run_dir, "ledger"),
-                        lambda: ledger_from(t, Matches(matched, account_detail(allocated)), include_reconciled, inventory))
+                        lambda: ledger_from(t, Matches(matched, account_detail(allocated)), include_reconciled, inventory, context))
 
 
 def _counted(first: DataFrame, second: DataFrame) -> DataFrame:

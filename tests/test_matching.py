@@ -102,6 +102,11 @@ def test_rows_of_each_type(spark, folder, matched_once):
         *(("1-5_0", 1, k, 0, D("3.0000"), None, "Unspecific") for k in (1, 2))]
 
 
+def test_lots_are_looked_up_for_ledger_rows_only(matches):
+    """Matching carries keys and amounts; what describes a lot would multiply what is stored and shuffled."""
+    assert not set(ledger.LOT_COLUMNS) & {*matches.detail.columns, *matches.postings.select("last_line.*").columns}
+
+
 def test_compact_layout(spark, folder, matched_once):
     compact, full = jobs.return_ledger_compact(spark, folder), jobs.return_ledger(spark, folder)
     left_out = {"line_credit", "allocated_adjustment", "gl_row_number", "rounded_gl_amount", "ordering_customer_id", "receiving_customer_id"}
