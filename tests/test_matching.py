@@ -107,6 +107,14 @@ def test_lots_are_looked_up_for_ledger_rows_only(matches):
     assert not set(ledger.LOT_COLUMNS) & {*matches.detail.columns, *matches.postings.select("last_line.*").columns}
 
 
+def test_compared_runs_share_their_detail(spark, folder):
+    before = os.listdir(work_path(spark, "stages"))
+    assert {r.row_type: (r.rows_first, r.rows_second, r.only_in_first, r.only_in_second)
+            for r in jobs.compare_ledger_runs(spark, folder).collect()} == {4: (2, 1, 1, 0), 5: (1, 2, 1, 2)}
+    made = [n.rsplit("-", 1)[0] for n in set(os.listdir(work_path(spark, "stages"))) - set(before)]
+    assert sorted(made) == ["allocated_detail", "matched_postings", "matched_postings", "return_detail"]
+
+
 def test_compact_layout(spark, folder, matched_once):
     compact, full = jobs.return_ledger_compact(spark, folder), jobs.return_ledger(spark, folder)
     left_out = {"line_credit", "allocated_adjustment", "gl_row_number", "rounded_gl_amount", "ordering_customer_id", "receiving_customer_id"}
