@@ -107,7 +107,7 @@ def test_lots_are_looked_up_for_ledger_rows_only(matches):
     assert not set(ledger.LOT_COLUMNS) & {*matches.detail.columns, *matches.postings.select("last_line.*").columns}
 
 
-def test_compared_runs_share_their_detail(spark, folder):
+def test_compared_runs_share_their_detail(spark, folder, matches):
     before = os.listdir(work_path(spark, "stages"))
     assert {r.row_type: (r.rows_first, r.rows_second, r.only_in_first, r.only_in_second)
             for r in jobs.compare_ledger_runs(spark, folder).collect()} == {4: (2, 1, 1, 0), 5: (1, 2, 1, 2)}
