@@ -16,10 +16,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import CENTS, round_cents
+from ..functions import CENTS, natural_id, round_cents, typed_null
 from ..sources import Tables
 from .allocation import allocate
 from .detail import CREDIT_MEMO, return_detail
@@ -32,13 +32,16 @@ TOLERANCE = Decimal("0.005")
 
 ALLOCATION_GROUP = ["company", "branch", "memo_id", "row_type", "group_line", "product_id"]
 LOT_ORDER = ["credit_raw", "return_id", "return_line_no"]
-MEMO = ["gl_company", "gl_entity", "document_type_code", "gl_document_id"]
+# All detail belongs to credit memos, so the document type is no part of the key.
+MEMO = ["gl_company", "gl_entity", "gl_document_id"]
 ACCOUNT = [*MEMO, "gl_account"]
 # The order of a posting's rows; `line_amount` is credit plus settled allowance.
 ROW_ORDER = ["line_amount", "return_id", "return_line_no", "row_type", "memo_line_no", "product_id"]
 # What a posting's row tells about its detail line.
 LINE_COLUMNS = ["row_type", "memo_line_no", "product_id", "return_id", "return_line_no", "line_credit", "settled",
                 "memo_stock_qty", "memo_stock_uom", "memo_fill_qty", "memo_fill_uom"]
+# An account with more detail lines than this is numbered in several tasks.
+LARGE_ACCOUNT = 200_000
 
 
 def allocated_detail(t: Tables, detail: DataFrame | None = None) -> DataFrame:
@@ -66,7 +69,7 @@ class Matches:
     """Receivables postings of memos with detail, one row each, and the detail by memo and account.
 
     A posting has `fan_out` (its number of copies), the reconciliation columns
-    of `posting_matches`, and in `last_line` the last detail line on its account.
+    of `posting_matches`, and in `last_line`, where kept, the last detail line on its account.
     """
 
     postings: DataFrame
@@ -76,13 +79,12 @@ class Matches:
 def account_detail(allocated: DataFrame) -> DataFrame:
     """Allocated detail under the names of the postings' match keys."""
     return allocated.withColumns({"line_credit": F.col("credit"), "line_amount": F.col("credit") + F.col("settled")}).select(
-        F.col("company").alias("gl_company"), F.col("branch").alias("gl_entity"),
-        F.col("memo_type").alias("document_type_code"), F.col("memo_id").alias("gl_document_id"),
+        F.col("company").alias("gl_company"), F.col("branch").alias("gl_entity"), F.col("memo_id").alias("gl_document_id"),
         "gl_account", "line_amount", *LINE_COLUMNS)
 
 
 def posting_matches(t: Tables, allocated: DataFrame | None = None, fan_out_returns: bool = True,
-                    tolerance: Decimal = TOLERANCE) -> Matches:
+                    tolerance: Decimal = TOLERANCE, last_lines: bool = True) -> Matches:
     """Match postings to their detail and reconcile them, without a row per pair.
 
     With `fan_out_returns`, a credit memo posting counts once per distinct return
@@ -94,31 +96,33 @@ def posting_matches(t: Tables, allocated: DataFrame | None = None, fan_out_retur
     `gl_amount` = round(posting amount, 2), `difference` = gl - calculated,
     `last_row_number` the highest row number.  `flagged` is set when the amounts
     differ and |difference| >= tolerance x gl for gl > 0; postings rounding to
-    zero or negative are never flagged.
+    zero or negative are never flagged.  Only rows of flagged postings need `last_line`;
+    without `last_lines` it isn't carried along.
     """
     detail = account_detail(allocated_detail(t) if allocated is None else allocated)
+    rest = [c for c in LINE_COLUMNS if c not in ROW_ORDER]
     sums = detail.groupBy(*ACCOUNT).agg(
         F.count(F.lit(1)).alias("detail_rows"), F.sum("line_amount").alias("sum"),
-        last_by([*ROW_ORDER, F.struct(*LINE_COLUMNS).alias("line")]).alias("last"))
+        *([last_by([*ROW_ORDER, *rest]).alias("last")] if last_lines else []))
     # A memo has few accounts; with all of them in one row, postings are shuffled once, by memo.
-    account = F.when(F.col("gl_account").isNotNull(), F.struct("gl_account", F.struct("detail_rows", "sum", "last.line")))
+    account = F.when(F.col("gl_account").isNotNull(), F.struct("gl_account", F.struct(*sums.columns[len(ACCOUNT):])))
     memos = sums.groupBy(*MEMO).agg(F.map_from_entries(F.collect_list(account)).alias("_accounts"))
     one = F.lit(1).cast("bigint")
     if fan_out_returns:
-        bridge = bridge_fan_out(t).toDF("gl_company", "gl_entity", "gl_document_id", "_returns")
-        copies = F.when(F.col("document_type_code") == CREDIT_MEMO, F.coalesce("_returns", one)).otherwise(one)
-        memos = memos.join(bridge, ["gl_company", "gl_entity", "gl_document_id"], "left").select(*MEMO, "_accounts", copies.alias("fan_out"))
+        bridge = bridge_fan_out(t).toDF(*MEMO, "_returns")
+        memos = memos.join(bridge, MEMO, "left").select(*MEMO, "_accounts", F.coalesce("_returns", one).alias("fan_out"))
     else:
         memos = memos.withColumn("fan_out", one)
-    keys = ["company", "entity", "document_type", "document_id"]
-    ar = t["gl_posting"].where(F.col("source") == RECEIVABLES).join(memos.withColumnsRenamed(dict(zip(MEMO, keys))), keys)
+    keys = ["company", "entity", "document_id"]
+    ar = (t["gl_posting"].where((F.col("source") == RECEIVABLES) & (F.col("document_type") == CREDIT_MEMO))
+          .join(memos.withColumnsRenamed(dict(zip(MEMO, keys))), keys))
     matched = fact_postings(t, ar.withColumn("_own", F.col("_accounts")[F.col("account")]), ["fan_out", "_own"])
     typed = F.col("_own").isNotNull()
     out = matched.withColumns({
         "detail_rows": F.col("_own.detail_rows"),
         "calculated_amount": round_cents(F.col("_own.sum") * F.col("fan_out")),
         "gl_amount": F.when(typed, round_cents("amount")),
-        "last_line": F.col("_own.line"),
+        **({"last_line": F.when(typed, F.struct(*(F.col(f"_own.last.{c}") for c in LINE_COLUMNS)))} if last_lines else {}),
         "last_row_number": (F.col("_own.detail_rows") * F.col("fan_out")).cast("int")}).drop("_own")
     difference = F.col("gl_amount") - F.col("calculated_amount")
     flagged = ((F.col("gl_amount") != F.col("calculated_amount")) & (F.col("gl_amount") > F.lit(0))
@@ -130,17 +134,31 @@ def _copies(postings: DataFrame) -> DataFrame:
     return postings.withColumn("fan_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("fan_out"))))
 
 
+def _numbered_lines(postings: DataFrame, detail: DataFrame) -> DataFrame:
+    """The detail lines with their number on their account, `_line`.
+
+    Lines are shuffled by account, as the join with the postings needs them.  Only
+    very large accounts, which one task would have to sort, are dealt by range."""
+    place = F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy(*(F.col(c).asc_nulls_first() for c in ROW_ORDER)))
+    large = postings.where(F.col("detail_rows") > LARGE_ACCOUNT).select(*ACCOUNT).distinct()
+    if large.isEmpty():
+        return detail.withColumn("_line", place)
+    usual = detail.join(F.broadcast(large), ACCOUNT, "left_anti").withColumn("_line", place)
+    return usual.unionByName(number_rows(detail.join(F.broadcast(large), ACCOUNT, "left_semi"), ACCOUNT, ROW_ORDER, "_line"))
+
+
 def _with_lines(postings: DataFrame, detail: DataFrame) -> DataFrame:
     """Every copy of the postings with every detail line on its account, numbered by `ROW_ORDER`, then copy."""
-    lines = number_rows(detail, ACCOUNT, ROW_ORDER, "_line").drop("line_amount")
+    lines = _numbered_lines(postings, detail).drop("line_amount")
     number = (F.col("_line") - 1) * F.col("fan_out") + F.col("fan_copy")
     return _copies(postings.drop("last_line").join(lines, ACCOUNT)).withColumn("gl_row_number", number.cast("int")).drop("_line")
 
 
 def _without_lines(m: Matches) -> DataFrame:
     """Copies of the postings whose account has no detail; the line's columns are NULL."""
-    rows = _copies(m.postings.where(F.col("detail_rows").isNull()))
-    return rows.select("*", "last_line.*", F.col("fan_copy").cast("int").alias("gl_row_number")).drop("last_line")
+    rows = _copies(m.postings.where(F.col("detail_rows").isNull())).drop("last_line")
+    none = (typed_null(m.detail.schema[c].dataType).alias(c) for c in LINE_COLUMNS)
+    return rows.select("*", *none, F.col("fan_copy").cast("int").alias("gl_row_number"))
 
 
 def match_postings(m: Matches) -> DataFrame:
@@ -156,7 +174,7 @@ def match_postings(m: Matches) -> DataFrame:
 def reconcile_postings(m: Matches) -> DataFrame:
     """One row per posting with detail: amounts, difference and flag."""
     return m.postings.where(F.col("detail_rows").isNotNull()).select(
-        "natural_id", "subpost", "sequence", "gl_amount", "calculated_amount", "difference", "last_row_number", "flagged",
+        natural_id().alias("natural_id"), "subpost", "sequence", "gl_amount", "calculated_amount", "difference", "last_row_number", "flagged",
         (F.col("detail_rows") * F.col("fan_out")).alias("row_count"))
 
 

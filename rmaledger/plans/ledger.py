@@ -16,15 +16,17 @@ are dropped at the end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import UNSPECIFIED, null_default
+from ..functions import UNSPECIFIED, natural_id, null_default
 from ..operators.detail import AMOUNT_COLUMNS, amount_lots, lot_context, return_detail
-from ..operators.postings import fact_postings, inventory_postings
+from ..operators.postings import code_names, fact_postings, inventory_postings
 from ..operators.reconciliation import (
-    Matches, allocated_detail, classify_postings, non_revenue_rows, out_of_tolerance_rows,
+    ACCOUNT, Matches, allocated_detail, classify_postings, non_revenue_rows, out_of_tolerance_rows,
     posting_matches, reconciled_rows,
 )
 from ..sources import Tables
@@ -115,7 +117,7 @@ def to_fact(rows: DataFrame) -> DataFrame:
     cols = []
     for name, dtype, default in FACT_COLUMNS:
         if name == "natural_id":
-            c = F.concat(F.col("natural_id"), F.lit("_"),
+            c = F.concat(natural_id(), F.lit("_"),
                          F.coalesce(F.col("return_line_no"), F.lit(0).cast("bigint")).cast("string"))
         else:
             src = _SOURCE.get(name, name)
@@ -165,7 +167,11 @@ def with_lots(t: Tables, rows: DataFrame, context: DataFrame | None = None) -> D
         "reason": F.when(F.col("row_type") != 5, F.col("reason"))})
     none = rows.where(F.col("return_id").isNull() & ~stock).withColumns(
         {c: F.lit(None).cast(lots.schema[c].dataType) for c in LOT_COLUMNS})
-    return to_fact(found).unionByName(to_fact(none))
+    sources, documents = code_names(t)
+    named = (found.unionByName(none, allowMissingColumns=True)
+             .join(sources.withColumnRenamed("source", "source_code"), "source_code", "left")
+             .join(documents.toDF("source_code", "document_type_code", "document_type_name"), ["source_code", "document_type_code"], "left"))
+    return to_fact(named)
 
 
 def staged_detail(t: Tables, stage: bool = True) -> DataFrame:
@@ -178,25 +184,36 @@ def staged_detail(t: Tables, stage: bool = True) -> DataFrame:
     return write_stage(t.spark, alloc, "allocated_detail") if stage else alloc
 
 
-def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True, allocated: DataFrame | None = None) -> Matches:
-    """Postings reconciled with the allocated detail, by default that of `staged_detail`."""
-    matched = posting_matches(t, staged_detail(t, stage) if allocated is None else allocated, fan_out_returns)
-    return Matches(write_stage(t.spark, matched.postings, "matched_postings"), matched.detail) if stage else matched
+# What tells a posting from others, and how it was reconciled.
+RECONCILED_COLUMNS = [
+    "subpost", "sequence", *ACCOUNT, "document_type_code", "amount", "fan_out", "detail_rows", "calculated_amount", "gl_amount",
+    "difference", "last_row_number", "flagged",
+]
+
+
+def staged_matches(t: Tables, fan_out_returns: bool = True, stage: bool = True, allocated: DataFrame | None = None,
+                   last_lines: bool = True, columns: Sequence[str] = ("*",), only: str = "true") -> Matches:
+    """Postings reconciled with the allocated detail, by default that of `staged_detail`.
+
+    `last_lines`, `columns` and the condition `only` limit what is shuffled and stored of the postings to what is used later."""
+    matched = posting_matches(t, staged_detail(t, stage) if allocated is None else allocated, fan_out_returns, last_lines=last_lines)
+    postings = matched.postings.where(only).select(*columns)
+    return Matches(write_stage(t.spark, postings, "matched_postings") if stage else postings, matched.detail)
 
 
 def non_revenue_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
     """Row type 4 in fact layout."""
-    return with_lots(t, detail_rows(non_revenue_rows(staged_matches(t, fan_out_returns))))
+    return with_lots(t, detail_rows(non_revenue_rows(staged_matches(t, fan_out_returns, last_lines=False, only="detail_rows is null"))))
 
 
 def out_of_tolerance_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
     """Row type 5 in fact layout."""
-    return with_lots(t, detail_rows(out_of_tolerance_rows(staged_matches(t, fan_out_returns))))
+    return with_lots(t, detail_rows(out_of_tolerance_rows(staged_matches(t, fan_out_returns, only="flagged"))))
 
 
 def reconciled_postings(t: Tables, fan_out_returns: bool = True) -> DataFrame:
     """Row types 1 and 2 in fact layout."""
-    return with_lots(t, detail_rows(reconciled_rows(staged_matches(t, fan_out_returns))))
+    return with_lots(t, detail_rows(reconciled_rows(staged_matches(t, fan_out_returns, last_lines=False, only="detail_rows is not null and not flagged"))))
 
 
 def nonzero(df: DataFrame) -> DataFrame:
@@ -221,7 +238,8 @@ def return_ledger(t: Tables, include_reconciled: bool = False,
     read each of them, and a lost executor then recomputes from the stored
     stage rather than from the sources.
     """
-    return ledger_from(t, staged_matches(t, fan_out_returns, stage, allocated), include_reconciled)
+    only = "true" if include_reconciled else "detail_rows is null or flagged"
+    return ledger_from(t, staged_matches(t, fan_out_returns, stage, allocated, only=only), include_reconciled)
 
 
 def return_ledger_compact(t: Tables) -> DataFrame:

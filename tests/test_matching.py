@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rmaledger import jobs
+from rmaledger.operators import reconciliation
 from rmaledger.operators.ranking import number_rows
 from rmaledger.plans import ledger
 from rmaledger.plans.runs import ledger_differences
@@ -89,6 +90,22 @@ def test_matched_rows(spark, folder, matched_once):
         (1, 1, 2, D("10.00")), (1, 2, 2, D("10.00")), (3, 1, 1, None), (3, 2, 1, None), (5, 1, 1, None), (5, 2, 1, None)]
 
 
+def test_large_accounts_are_numbered_alike(spark, folder, matched_once, monkeypatch):
+    columns = ("sequence", "gl_row_number", "row_type", "product_id", "line_credit", "settled")
+    usual = _values(jobs.match_postings(spark, folder), *columns)
+    monkeypatch.setattr(reconciliation, "LARGE_ACCOUNT", 0)
+    assert _values(jobs.match_postings(spark, folder), *columns) == usual and len(usual) == 10
+
+
+def test_matching_stores_no_descriptions(spark, folder):
+    """Amounts and keys suffice to match; descriptions would be shuffled and stored with every posting."""
+    before = os.listdir(work_path(spark, "stages"))
+    jobs.match_postings(spark, folder)
+    stored = [n for n in set(os.listdir(work_path(spark, "stages"))) - set(before) if n.startswith("matched_postings")]
+    columns = spark.read.parquet(work_path(spark, "stages", *stored)).columns
+    assert "amount" in columns and not {"description", "user_id", "entered_at", "last_line"} & set(columns)
+
+
 def test_rows_of_each_type(spark, folder, matched_once):
     columns = ("natural_id", "row_type", "gl_row_number", "return_id", "rounded_gl_amount", "line_credit", "reason_code")
     assert _values(jobs.non_revenue_postings(spark, folder), *columns) == [
