@@ -15,7 +15,7 @@ from ..operators.detail import (
 )
 from ..operators.reconciliation import ACCOUNT, ALLOCATION_GROUP, LOT_ORDER, MEMO as POSTED_MEMO, TOLERANCE, allocated_detail
 from ..sources import Tables
-from .ledger import staged_matches
+from .ledger import RECONCILED_COLUMNS, staged_matches
 from .stages import write_stage
 from .tracing import MEMO, RETURN_LINE, TOTAL, memo_postings, month_start, stock_origins, money_total
 
@@ -187,11 +187,11 @@ def out_of_tolerance_causes(t: Tables) -> DataFrame:
     booked on other accounts too; allowances were posted in full; return lines
     that name no memo belong to it; otherwise the amount itself.
     """
-    matches = staged_matches(t)
+    matches = staged_matches(t, last_lines=False, columns=RECONCILED_COLUMNS, only="flagged")
     flagged = matches.postings.where("flagged").select(
         "subpost", "sequence", *ACCOUNT, "amount", F.col("calculated_amount").cast("decimal(38,2)").alias("calc"))
     once = matches.detail.groupBy(*ACCOUNT).agg(F.sum("line_amount").cast("decimal(29,2)").alias("calc_once"))
-    memo = [F.col(a).alias(b) for a, b in zip([c for c in POSTED_MEMO if c != "document_type_code"], MEMO)]
+    memo = [F.col(a).alias(b) for a, b in zip(POSTED_MEMO, MEMO)]
     parts = [
         matches.detail.select(*memo, "line_amount", "line_credit"),
         memo_postings(t).select(*MEMO, "debit"),
