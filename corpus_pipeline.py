@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rmaledger.llm.copies import exact_copies
+from rmaledger.llm.copies import without_exact_copies
 from rmaledger.llm.leaks import find_leaks
 from rmaledger.llm.quality import score_quality, train_quality
 from rmaledger.llm.queries import GOOD_ENOUGH, rank_file
@@ -46,9 +46,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """One document of each text, that with the smallest id; null and empty texts are equal.
 
     Of rows that repeat id and text one stays; rows that share only their id are different documents."""
-    kept = exact_copies(docs).where("kept")
-    repeated = kept.where("group_size > 1").dropDuplicates(["text_sha256"])
-    return kept.where("group_size = 1").union(repeated).select(docs.columns)
+    return without_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

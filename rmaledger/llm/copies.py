@@ -100,6 +100,32 @@ def repeated_texts(records: DataFrame, bucket_bytes: int = 16 << 20) -> DataFram
     return out
 
 
+def _copy_groups(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The stored (id, digest, content) of all documents, and the groups of those that are copies."""
+    records = write_stage(docs.sparkSession, docs.select(
+        F.col(id_col).cast("long").alias("id"), one_spaced(F.col(text_col)).alias("content")).withColumn("digest", F.sha2("content", 256)),
+        "copies_records")
+    groups = write_stage(docs.sparkSession, repeated_texts(records, bucket_bytes), "copies_groups")
+    return records, groups.withColumnRenamed("digest", "text_sha256")
+
+
+def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         bucket_bytes: int = 16 << 20, large: int = 1000) -> DataFrame:
+    """One row of `docs` for each text, that with the smallest id; texts are compared as by `exact_copies`.
+
+    Copies in groups of more than `large` are dropped first, so that no text
+    gathers in one task.  There are few such groups, at most one for so many
+    rows.  The others are then dealt by their text once, and joined and reduced there.
+    """
+    groups = _copy_groups(docs, id_col, text_col, bucket_bytes)[1].select(
+        F.col("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep"), "group_size", F.lit(True).alias("_copied"))
+    first = F.col("_copied").isNull() | F.col(id_col).eqNullSafe(F.col("_keep"))
+    rows = docs.withColumn("_digest", F.sha2(one_spaced(F.col(text_col)), 256))
+    for found in (F.broadcast(groups.where(F.col("group_size") > large)), groups):
+        rows = rows.join(found.drop("group_size"), "_digest", "left").where(first).drop("_keep", "_copied")
+    return rows.dropDuplicates(["_digest"]).select(*docs.columns)
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  bucket_bytes: int = 16 << 20) -> DataFrame:
     """`docs` with `text_sha256`, `keep_id`, `group_size` and `kept` added.
@@ -112,14 +138,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     added = ("text_sha256", "keep_id", "group_size", "kept")
     content = one_spaced(F.col(text_col))
-    records = write_stage(docs.sparkSession, docs.select(
-        F.col(id_col).cast("long").alias("id"), content.alias("content")).withColumn("digest", F.sha2("content", 256)), "copies_records")
-    groups = write_stage(docs.sparkSession, repeated_texts(records, bucket_bytes), "copies_groups")
+    records, groups = _copy_groups(docs, id_col, text_col, bucket_bytes)
     if set(docs.columns) <= {id_col, text_col}:
         rows = records.select(F.col("id").alias(id_col), F.col("digest").alias("text_sha256"))
     else:
         rows = docs.drop(*added).withColumn("text_sha256", F.sha2(content, 256))
-    groups = groups.withColumnRenamed("digest", "text_sha256")
     return (rows.join(groups, "text_sha256", "left").select(
                 *(rows[c] for c in rows.columns),
                 F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id")).alias("keep_id"),
