@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.stages import write_stage
+from .pieces import pieces
 
 _MERGED = "digest string, content string, keep long, copies long"
 _ARROW = pa.schema([("digest", pa.string()), ("content", pa.string()), ("keep", pa.int64()), ("copies", pa.int64())])
@@ -50,12 +51,11 @@ def _merge_within_tasks(records: DataFrame, most: int) -> DataFrame:
     """One row per distinct content and task; the table is emptied at `most` characters."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, held = {}, 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                held += _add(table, batch.slice(start, 1000))
-                if held > most:
-                    yield _rows(table)
-                    table, held = {}, 0
+        for batch in pieces(batches):
+            held += _add(table, batch)
+            if held > most:
+                yield _rows(table)
+                table, held = {}, 0
         yield _rows(table)
     return records.mapInArrow(merge, _MERGED)
 
@@ -63,7 +63,7 @@ def _merge_within_tasks(records: DataFrame, most: int) -> DataFrame:
 def _compare(bucket: pa.Table) -> pa.Table:
     """The contents of a bucket that occur more than once."""
     table: dict = {}
-    for batch in bucket.select(_ARROW.names).to_batches():
+    for batch in pieces(bucket.select(_ARROW.names).to_batches()):
         _add(table, batch)
     if len({v[0] for v in table.values()}) < len(table):
         raise ValueError("different texts have the same SHA-256 digest")

@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .pieces import pieces
 from .words import word_lists
 
 BLOCK = 32
@@ -52,12 +53,11 @@ def _document_counts(texts: DataFrame, vocabulary: dict[str, int]) -> np.ndarray
     """In how many texts each word of the vocabulary occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(vocabulary), "i8")
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                codes, offsets = _coded(batch.column("text").slice(start, 500), vocabulary)
-                text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-                pairs = np.unique((text * len(vocabulary) + codes)[codes >= 0])
-                sums += np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
+        for batch in pieces(batches, 500):
+            codes, offsets = _coded(batch.column("text"), vocabulary)
+            text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+            pairs = np.unique((text * len(vocabulary) + codes)[codes >= 0])
+            sums += np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
         used = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["word", "n"])
 
@@ -211,13 +211,9 @@ def _search(texts: DataFrame, items: DataFrame, schema: str, rank: int, reach: f
     least = reach * min(energy[c].sum() / np.bincount(c).max() for _, c in parts) if parts else math.inf
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for start in range(0, batch.num_rows, 500):
-                ids = batch.column("id").slice(start, 500)
-                codes, offsets = _coded(batch.column("text").slice(start, 500), vocabulary)
-                for k, item, share in _matches(codes, offsets):
-                    out.append((ids[k].as_py(), names[item], share))
+        for batch in pieces(batches, 500):
+            ids = batch.column("id")
+            out = [(ids[k].as_py(), names[item], share) for k, item, share in _matches(*_coded(batch.column("text"), vocabulary))]
             columns = list(zip(*out)) if out else [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], batch.schema.field("id").type),
                                               pa.array(columns[1], item_type), pa.array(columns[2], pa.float64())], ["id", "item", "share"])

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .pieces import pieces
 from .sequences import Sequences, blocks
 from .words import word_lists
 
@@ -148,6 +149,6 @@ def score_quality(docs: DataFrame, field: LineField, text_col: str = "text") ->
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [_document_scores(*line_features(texts.slice(k, 500)), field) for k in range(0, len(texts), 500)]
+            parts = [_document_scores(*line_features(part), field) for part in pieces([texts], 200)]
             yield pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
     return docs.withColumn("quality_score", score(F.col(text_col)))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import component_labels
 from ..plans.stages import write_stage
+from .pieces import pieces
 from .words import shingle_sets
 
 LEAF = 64
@@ -48,19 +49,6 @@ def _folded(counts: bytes, groups: int) -> np.ndarray:
     return np.frombuffer(counts, "u1").reshape(-1, groups).sum(axis=0, dtype="i4")
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches, of at most so many rows, and of so many bytes unless one row is larger."""
-    for batch in batches:
-        parts = [batch.slice(start, rows) for start in range(0, batch.num_rows, rows)][::-1]
-        while parts:
-            part = parts.pop()
-            if part.num_rows > 1 and part.nbytes > most_bytes:
-                half = part.num_rows // 2
-                parts += [part.slice(half), part.slice(0, half)]
-            else:
-                yield part
-
-
 def shingle_levels(texts: DataFrame, width: int, slots: int = 1 << 23, block: int = 1 << 14) -> np.ndarray:
     """How often the shingles of each slot occur in all documents, as the bit length of their number.
 
@@ -69,7 +57,7 @@ def shingle_levels(texts: DataFrame, width: int, slots: int = 1 << 23, block: in
     time, not links."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(slots, "u2")
-        for batch in _slices(batches):
+        for batch in pieces(batches):
             found = np.concatenate([np.zeros(0, "u8"), *shingle_sets(batch.column("text"), width)])
             at, n = np.unique(found % np.uint64(slots), return_counts=True)
             counts[at] = np.minimum(counts[at] + n, 65535)
@@ -102,7 +90,7 @@ def _points(texts: DataFrame, width: int, percent: int, levels: np.ndarray) -> D
                         ("brief", pa.binary()), ("brief_excess", pa.int64())])
 
     def point(batches):
-        for batch in _slices(batches):
+        for batch in pieces(batches):
             rows = []
             for s in shingle_sets(batch.column("text"), width):
                 groups = _groups(len(s))
@@ -151,7 +139,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
               .join(used.select(F.col("id").alias("b"), F.col("text").alias("t")), "b"))
 
     def check(batches):
-        for batch in _slices(batches, 256):
+        for batch in pieces(batches, 256):
             coded = pa.chunked_array([batch.column("t")]).combine_chunks().dictionary_encode()
             pivots = shingle_sets(coded.dictionary, width)
             keep = []
@@ -166,7 +154,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 def _leaf_pairs(leaves: DataFrame, percent: int) -> DataFrame:
     """Pairs of points of different components that pass the bounds, from pairs of leaves."""
     def survivors(batches):
-        for batch in _slices(batches, 64):
+        for batch in pieces(batches, 64):
             found = []
             for row in batch.to_pylist():
                 left, right = row["left"], row["right"]
